@@ -9,7 +9,6 @@ from tripmart.functions.columns import (
     duration_micros,
     duration_minutes,
     exact_mean,
-    fits_decimal_8_2,
     nan_to_null,
     normalize_name,
     parse_timestamp_text,
@@ -25,7 +24,6 @@ __all__ = [
     "duration_micros",
     "duration_minutes",
     "exact_mean",
-    "fits_decimal_8_2",
     "nan_to_null",
     "normalize_name",
     "parse_timestamp_text",

@@ -27,7 +27,8 @@ _SIG15_LADDER = (
 )
 
 MICROS_PER_MINUTE = 60_000_000
-_LIMIT_8_2 = Decimal("1000000")
+# Smallest magnitude that rounds (15 significant digits, then cents) to 1,000,000.00.
+_OVERFLOW_AT = "999999.9949999995"
 
 
 def normalize_name(name: str) -> str:
@@ -40,6 +41,11 @@ def nan_to_null(c: Column) -> Column:
     return F.nanvl(c, F.lit(None).cast("double"))
 
 
+def parse_timestamp_text_sql(ref: str) -> str:
+    """SQL text of :func:`parse_timestamp_text`."""
+    return f"CASE WHEN {ref} RLIKE '{TIMESTAMP_TEXT}' THEN try_cast({ref} AS timestamp_ntz) END"
+
+
 def parse_timestamp_text(c: Column) -> Column:
     """Parse 'YYYY-MM-DD HH:MM:SS' text as a wall-clock timestamp; other text is NULL.
 
@@ -48,32 +54,43 @@ def parse_timestamp_text(c: Column) -> Column:
     return F.when(c.rlike(TIMESTAMP_TEXT), c.try_cast("timestamp_ntz"))
 
 
-def _significant15(c: Column) -> Column:
-    """A double as a decimal rounded half away from zero to 15 significant digits."""
-    d = c.try_cast(_WIDE)
-    a = F.abs(d)
-    expr = None
-    for bound, scale in _SIG15_LADDER:
-        cond = a >= F.lit(bound)
-        branch = F.round(d, scale).cast(_WIDE)
-        expr = F.when(cond, branch) if expr is None else expr.when(cond, branch)
-    return expr.otherwise(F.round(d, 17).cast(_WIDE))
+def _significant15_sql(ref: str) -> str:
+    """SQL: a double as a decimal rounded half away from zero to 15 significant digits."""
+    d = f"try_cast({ref} AS {_WIDE})"
+    branches = " ".join(
+        f"WHEN abs({d}) >= {bound} THEN cast(round({d}, {scale}) AS {_WIDE})" for bound, scale in _SIG15_LADDER
+    )
+    return f"CASE {branches} ELSE cast(round({d}, 17) AS {_WIDE}) END"
+
+
+def sql_ref(name: str) -> str:
+    """A column name quoted for SQL text."""
+    return "`" + name.replace("`", "``") + "`"
 
 
-def round_money(c: Column) -> Column:
-    """A double read to 15 significant digits, then rounded half away from zero to cents.
+def round_money_sql(ref: str) -> str:
+    """SQL text of :func:`round_money` for a column reference or expression."""
+    return f"cast(round({_significant15_sql(ref)}, 2) AS decimal(38,2))"
+
+
+def round_money(name: str) -> Column:
+    """A double column read to 15 significant digits, then rounded half away from zero to cents.
 
     Returns decimal(38,2); NULL stays NULL.  Values too large to read give NULL,
-    which :func:`fits_decimal_8_2` reports as out of range.
+    which :func:`fits_decimal_8_2_sql` reports as out of range.  Built as one SQL
+    expression so that constructing it costs a single call into the JVM.
     """
-    return F.round(_significant15(c), 2).cast("decimal(38,2)")
+    return F.expr(round_money_sql(sql_ref(name)))
 
 
-def fits_decimal_8_2(raw: Column, rounded: Column) -> Column:
-    """False when a present value does not fit decimal(8,2) after rounding."""
-    return F.when(raw.isNull(), F.lit(True)).otherwise(
-        F.coalesce(F.abs(rounded) < F.lit(_LIMIT_8_2), F.lit(False))
-    )
+def fits_decimal_8_2_sql(ref: str) -> str:
+    """SQL text: false when a present double would not fit decimal(8,2) after :func:`round_money`.
+
+    Read to 15 significant digits and rounded to cents, a magnitude of at least
+    999999.9949999995 becomes 1,000,000.00, so a plain comparison decides it.
+    NaN and infinities count as out of range.
+    """
+    return f"({ref} IS NULL OR (NOT isnan({ref}) AND abs({ref}) < {_OVERFLOW_AT}D))"
 
 
 def round_code(c: Column) -> Column:

@@ -22,7 +22,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from tripmart.functions import nan_to_null, normalize_name, parse_timestamp_text
+from tripmart.functions import normalize_name
+from tripmart.functions.columns import parse_timestamp_text_sql, sql_ref
 from tripmart.model import FILE_MONTH, FILE_YEAR, SOURCE_FILE
 from tripmart.sources.monthly import MonthlyFiles, SourcePart, part_schema
 
@@ -48,26 +49,32 @@ def normalized_schema(schema: StructType, exclude: Sequence[str] = (SOURCE_FILE,
     return StructType(fields)
 
 
-def convert(c: Column, source: DataType, target: DataType) -> Column:
-    """Convert a column to the target type the way a load does.
+def convert_sql(ref: str, source: DataType, target: DataType) -> str:
+    """SQL text converting a column to the target type the way a load does.
 
     Text becomes a timestamp only in the form 'YYYY-MM-DD HH:MM:SS'; other
     conversions use ``try_cast`` (a value that cannot convert becomes NULL);
     NaN becomes NULL in floating-point targets.
     """
+    tname = target.simpleString()
     if isinstance(target, (TimestampNTZType, TimestampType)) and isinstance(source, StringType):
-        out = parse_timestamp_text(c)
+        out = parse_timestamp_text_sql(ref)
         if isinstance(target, TimestampType):
-            out = out.cast(target)
+            out = f"cast({out} AS timestamp)"
     elif source == target:
-        out = c
+        out = ref
     else:
-        out = c.try_cast(target)
+        out = f"try_cast({ref} AS {tname})"
     if isinstance(target, (DoubleType, FloatType)):
-        out = nan_to_null(out).cast(target)
+        out = f"cast(nanvl({out}, CAST(NULL AS double)) AS {tname})"
     return out
 
 
+def convert(c: str, source: DataType, target: DataType) -> Column:
+    """:func:`convert_sql` applied to a column name."""
+    return F.expr(convert_sql(sql_ref(c), source, target))
+
+
 def conform_schema(
     df: DataFrame,
     target: StructType,
@@ -78,7 +85,7 @@ def conform_schema(
     """Keep the target's columns in its order; missing ones are NULL, extra ones dropped.
 
     Source columns are matched to target columns by ``match`` applied to both
-    names, and values are converted with :func:`convert`.  ``keep`` adds
+    names, and values are converted with :func:`convert_sql`.  ``keep`` adds
     further columns after the target's.  One ``select``, so the scan reads only
     the matched columns.
     """
@@ -87,9 +94,10 @@ def conform_schema(
     for t in target.fields:
         s = by_key.get(match(t.name))
         if s is None:
-            cols.append(F.lit(None).cast(t.dataType).alias(t.name))
+            text = f"CAST(NULL AS {t.dataType.simpleString()})"
         else:
-            cols.append(convert(F.col(f"`{s.name}`"), s.dataType, t.dataType).alias(t.name))
+            text = convert_sql(sql_ref(s.name), s.dataType, t.dataType)
+        cols.append(F.expr(f"{text} AS {sql_ref(t.name)}"))
     return df.select(*cols, *keep)
 
 

@@ -7,14 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions import (
-    duration_minutes,
-    fits_decimal_8_2,
-    period_label,
-    round_code,
-    round_money,
-    weekday_sunday0,
-)
+from tripmart.functions import duration_minutes, period_label, round_code, weekday_sunday0
+from tripmart.functions.columns import fits_decimal_8_2_sql, round_money_sql, sql_ref
 from tripmart.model import (
     DEFAULT_PERIOD,
     DISTANCE,
@@ -115,7 +109,8 @@ def fact_staging(kept: DataFrame, dim_fecha: DataFrame) -> DataFrame:
     """
     dates = F.broadcast(dim_fecha.select("fecha_id", "fecha"))
     joined = kept.join(dates, F.col(PICKUP).cast("date") == F.col("fecha"), "inner")
-    money = {m: round_money(F.col(m)) for m in (DISTANCE, FARE, TOTAL, *OPTIONAL_CHARGES)}
+    money_sql = {m: round_money_sql(sql_ref(m)) for m in (DISTANCE, FARE, TOTAL, *OPTIONAL_CHARGES)}
+    money = {m: F.expr(t) for m, t in money_sql.items()}
     duration = duration_minutes(F.col(PICKUP), F.col(DROPOFF))
     measures = {
         "trip_distance": money[DISTANCE],
@@ -124,11 +119,7 @@ def fact_staging(kept: DataFrame, dim_fecha: DataFrame) -> DataFrame:
         "total_amount": money[TOTAL],
         "duracion_minutos": duration,
     }
-    fits = [fits_decimal_8_2(F.col(c), money[c]) for c in money]
-    fits.append(fits_decimal_8_2(duration, duration))
-    all_fit = fits[0]
-    for f in fits[1:]:
-        all_fit = all_fit & f
+    all_fit = F.expr(" AND ".join(fits_decimal_8_2_sql(sql_ref(m)) for m in money_sql))
     return joined.select(
         F.col("fecha_id").cast("int").alias("fecha_id"),
         F.coalesce(round_code(F.col(VENDOR)), F.lit(0)).alias("vendor_id"),

@@ -51,11 +51,14 @@ class MonthlyFiles:
         return part.frame.where(part.file_name.isin(list(self.names)))
 
     def lineage(self, part: SourcePart) -> tuple[Column, Column]:
-        """File year and month of each row, from its file name."""
+        """File year and month of each row, from its file name (a literal lookup map)."""
         names = self.names
-        years = F.create_map(*[x for n, (y, _) in names.items() for x in (F.lit(n), F.lit(y))])
-        months = F.create_map(*[x for n, (_, m) in names.items() for x in (F.lit(n), F.lit(m))])
-        return years[part.file_name].cast("int"), months[part.file_name].cast("int")
+
+        def lookup(pick: int) -> Column:
+            pairs = ", ".join(f"'{n}', {ym[pick]}" for n, ym in names.items())
+            return F.expr(f"map({pairs})")[part.file_name].cast("int")
+
+        return lookup(0), lookup(1)
 
     def holds(self, part: SourcePart, year: int, month: int) -> bool:
         """Whether the part holds any row of the month's file (a cheap, pushed-down probe)."""
