@@ -223,3 +223,71 @@ def monthly_orphan_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     entries = [F.struct(F.lit(k).alias("clave"), F.col(k).alias("huerfanos")) for k in dims]
     long = counts.select(FACT_PERIOD, F.explode(F.array(*entries)).alias("e"))
     return long.select(F.col(FACT_PERIOD).alias("periodo"), "e.clave", F.col("e.huerfanos").cast("bigint").alias("huerfanos"))
+
+
+# Approximate reports
+
+
+def approx_distinct_zones_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tripmart.operators.approx import approx_distinct_zones_monthly as estimate
+
+    return estimate(raw_rows(spark, tables_dir))
+
+
+def approx_fare_quantiles_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tripmart.operators.approx import approx_fare_quantiles_monthly as estimate
+
+    m = model_from_tables(spark, tables_dir)
+    return estimate(m.fact, m.dim_fecha)
+
+
+def approx_top_pickup_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tripmart.operators.approx import heavy_pickup_zones
+
+    return heavy_pickup_zones(raw_rows(spark, tables_dir), 0.05)
+
+
+# Model constraints
+
+
+def check_model_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Violations of key, unique, not-null, foreign-key and range constraints before the model is written."""
+    m = model_from_tables(spark, tables_dir)
+    keyed = m.staging.select("*", star.trip_keys(F.col("pickup_datetime")).alias("viaje_id"))
+    locations = m.locations_checked()
+    members = {
+        "fk_fecha": (m.dim_fecha, "fecha_id"),
+        "fk_vendor": (m.seeds["dim_vendor"], "vendor_id"),
+        "fk_pickup_location": (locations.withColumnRenamed("location_id", "pickup_location_id"), "pickup_location_id"),
+        "fk_dropoff_location": (locations.withColumnRenamed("location_id", "dropoff_location_id"), "dropoff_location_id"),
+        "fk_payment": (m.seeds["dim_payment_type"], "payment_id"),
+        "fk_ratecode": (m.seeds["dim_ratecode"], "ratecode_id"),
+    }
+    flagged, flags = reports.orphan_flags(keyed, members)
+    fact_checks = flagged.agg(
+        *[F.count_if(F.col(key).isNotNull() & F.col(flags[name]).isNull()).cast("bigint").alias(name)
+          for name, (_, key) in members.items()],
+        F.count_if(~F.col("_fits")).cast("bigint").alias("range_decimal_8_2"),
+    )
+    names = list(members) + ["range_decimal_8_2"]
+    entries = [F.struct(F.lit(n).alias("restriccion"), F.col(n).alias("violaciones")) for n in names]
+    fact_long = fact_checks.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+
+    def keyed_check(name: str, df: DataFrame, key: str) -> DataFrame:
+        return checks.key_violations(df, key).select(F.lit(name).alias("restriccion"), "violaciones")
+
+    dim_fecha = m.dim_fecha
+    nn = dim_fecha.agg(F.count_if(F.col("fecha").isNull()).cast("bigint").alias("violaciones"))
+    uq = checks.key_violations(dim_fecha.where(F.col("fecha").isNotNull()), "fecha")
+    parts = [
+        keyed_check("pk_fact_viajes", keyed, "viaje_id"),
+        keyed_check("pk_dim_fecha", dim_fecha, "fecha_id"),
+        keyed_check("pk_dim_location", m.dim_location, "location_id"),
+        uq.select(F.lit("uq_dim_fecha_fecha").alias("restriccion"), "violaciones"),
+        nn.select(F.lit("nn_dim_fecha_fecha").alias("restriccion"), "violaciones"),
+        fact_long,
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
