@@ -14,6 +14,7 @@ from tripmart.sources.layers import overwrite_partitions, write_table
 from tripmart.sources.monthly import MonthlyFiles, SourcePart, first_line
 
 FILE_MONTH_PATTERN = re.compile(r"trips_(\d{4})-(\d{2})\.parquet")
+ARRIVAL_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 REPORT_SCHEMA = "archivo string, anio int, mes int, filas bigint, estado string, lote bigint"
 
 
@@ -75,6 +76,7 @@ def run_raw_ingest(
     """
     arrivals = (
         spark.readStream.format("binaryFile")
+        .schema(ARRIVAL_SCHEMA)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.parquet")
         .option("maxFilesPerTrigger", files_per_batch)
