@@ -47,7 +47,16 @@ def rule_columns() -> dict[str, Column]:
     }
 
 
-RULE_NAMES = tuple(rule_columns())
+# Rule names in reporting order (the keys of rule_columns()).
+RULE_NAMES = (
+    "dropoff_after_pickup",
+    "duration_1_300",
+    "distance_0_1_200",
+    "fare_1_1000",
+    "total_positive",
+    "passengers_1_8",
+    "locations_present",
+)
 
 
 def passes_all() -> Column:
