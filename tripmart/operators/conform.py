@@ -197,3 +197,45 @@ def concat_by_name(frames: Sequence[DataFrame]) -> DataFrame:
                 cols.append(F.lit(None).cast(types[n]).alias(n))
         aligned.append(f.select(*cols))
     return union_all(aligned)
+
+
+def drift_entries(part_fields: StructType, target: StructType) -> list[tuple[str, str | None, str | None, str]]:
+    """(column, file type, target type, estado) for every column of a file or of the target.
+
+    estado is 'same', 'cast' (types differ), 'missing' (only the target has it,
+    loaded as NULL) or 'extra' (only the file has it, dropped).
+    """
+    have = {f.name: f.dataType.simpleString() for f in part_fields.fields}
+    want = {f.name: f.dataType.simpleString() for f in target.fields}
+    out = []
+    for name in list(want) + [n for n in have if n not in want]:
+        ft, tt = have.get(name), want.get(name)
+        estado = "extra" if tt is None else "missing" if ft is None else "same" if ft == tt else "cast"
+        out.append((name, ft, tt, estado))
+    return out
+
+
+def schema_drift_report(files: MonthlyFiles) -> DataFrame:
+    """Per monthly file and column: its type there, the target type, and how a load treats it.
+
+    The target is the first readable month's normalised layout.  File names
+    come from a one-column distinct over each part; the column comparison is
+    attached to each file as a literal array, so no join is needed.
+    """
+    target = data_fields(target_schema(files))
+    frames = []
+    for part in files.parts:
+        entries = drift_entries(normalized_schema(part_schema(part)), target)
+        structs = [
+            F.struct(
+                F.lit(n).alias("column"),
+                F.lit(ft).cast("string").alias("file_type"),
+                F.lit(tt).cast("string").alias("target_type"),
+                F.lit(e).alias("estado"),
+            )
+            for n, ft, tt, e in entries
+        ]
+        names = files.in_period(part).select(part.file_name.alias("source_file")).distinct()
+        rows = names.select("source_file", F.explode(F.array(*structs)).alias("d"))
+        frames.append(rows.select("source_file", "d.column", "d.file_type", "d.target_type", "d.estado"))
+    return union_all(frames)

@@ -291,3 +291,10 @@ def check_model_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each monthly file's columns compared with the first month's layout."""
+    from tripmart.operators.conform import schema_drift_report as drift
+
+    return drift(trip_files(spark, tables_dir, DEFAULT_PERIOD))
