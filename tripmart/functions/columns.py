@@ -10,22 +10,6 @@ from pyspark.sql import functions as F
 # Text timestamps are accepted only in this exact form; anything else becomes NULL.
 TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
-# Wide decimal used to read a double before rounding.  Values of 10^18 or more
-# cannot be read and are treated as out of range.
-_WIDE = "decimal(38,20)"
-
-# Scale that keeps 15 significant digits for a magnitude of at least the given bound.
-_SIG15_LADDER = (
-    (Decimal("100000"), 9),
-    (Decimal("10000"), 10),
-    (Decimal("1000"), 11),
-    (Decimal("100"), 12),
-    (Decimal("10"), 13),
-    (Decimal("1"), 14),
-    (Decimal("0.1"), 15),
-    (Decimal("0.01"), 16),
-)
-
 MICROS_PER_MINUTE = 60_000_000
 # Smallest magnitude that rounds (15 significant digits, then cents) to 1,000,000.00.
 _OVERFLOW_AT = "999999.9949999995"
@@ -54,13 +38,18 @@ def parse_timestamp_text(c: Column) -> Column:
     return F.when(c.rlike(TIMESTAMP_TEXT), c.try_cast("timestamp_ntz"))
 
 
-def _significant15_sql(ref: str) -> str:
-    """SQL: a double as a decimal rounded half away from zero to 15 significant digits."""
-    d = f"try_cast({ref} AS {_WIDE})"
-    branches = " ".join(
-        f"WHEN abs({d}) >= {bound} THEN cast(round({d}, {scale}) AS {_WIDE})" for bound, scale in _SIG15_LADDER
+def _cents_sql(ref: str) -> str:
+    """SQL: a double read to 15 significant digits, rounded half away from zero to cents, as decimal(18,2).
+
+    The 15-digit reading is the value printed with 15 significant digits
+    (half up on its decimal digits); that text is then rounded to cents.
+    Magnitudes of 10^6 and more (never storable) give a rough value or NULL.
+    """
+    reading = f"try_cast(format_string('%.14e', {ref}) AS decimal(38,18))"
+    return (
+        f"CASE WHEN abs({ref}) >= 1000000D THEN try_cast(round({ref}, 2) AS decimal(18,2)) "
+        f"ELSE cast(round({reading}, 2) AS decimal(18,2)) END"
     )
-    return f"CASE {branches} ELSE cast(round({d}, 17) AS {_WIDE}) END"
 
 
 def sql_ref(name: str) -> str:
@@ -69,15 +58,27 @@ def sql_ref(name: str) -> str:
 
 
 def round_money_sql(ref: str) -> str:
-    """SQL text of :func:`round_money` for a column reference or expression."""
-    return f"cast(round({_significant15_sql(ref)}, 2) AS decimal(38,2))"
+    """SQL text of :func:`round_money` for a column reference or expression.
+
+    Fast path: when the value lies at least 10^-6 cent away from a half cent
+    (nearly every amount), the nearest cent of ``x * 100`` is the answer,
+    because the 15-digit reading moves the value by far less than that.  Values
+    near a half cent take the exact 15-significant-digit path.
+    """
+    scaled = f"({ref} * 100D)"
+    clear_of_tie = f"abs(abs({scaled} - floor({scaled})) - 0.5D) >= 0.000001D"
+    fast = f"cast(cast(cast(rint({scaled}) AS bigint) AS decimal(18,0)) * 0.01BD AS decimal(18,2))"
+    return (
+        f"CASE WHEN abs({ref}) < 1000000D AND {clear_of_tie} THEN {fast} "
+        f"ELSE cast({_cents_sql(ref)} AS decimal(18,2)) END"
+    )
 
 
 def round_money(name: str) -> Column:
     """A double column read to 15 significant digits, then rounded half away from zero to cents.
 
-    Returns decimal(38,2); NULL stays NULL.  Values too large to read give NULL,
-    which :func:`fits_decimal_8_2_sql` reports as out of range.  Built as one SQL
+    Returns decimal(18,2); NULL stays NULL.  Whether a value fits decimal(8,2)
+    is decided by :func:`fits_decimal_8_2_sql`.  Built as one SQL
     expression so that constructing it costs a single call into the JVM.
     """
     return F.expr(round_money_sql(sql_ref(name)))
@@ -113,7 +114,7 @@ def duration_minutes(start: Column, end: Column) -> Column:
     hundredths = F.abs(micros) + F.lit(half)
     hundredths = F.floor(hundredths / F.lit(MICROS_PER_MINUTE // 100)).cast("bigint")
     hundredths = F.when(micros < 0, -hundredths).otherwise(hundredths)
-    return (hundredths.cast("decimal(20,0)") * F.lit(Decimal("0.01"))).cast("decimal(22,2)")
+    return (hundredths.cast("decimal(16,0)") * F.lit(Decimal("0.01"))).cast("decimal(18,2)")
 
 
 def amount_to_cents_decimal(c: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.workspace import checkpoint_root
@@ -24,3 +24,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     if materialised.count() <= max_rows:
         return F.broadcast(materialised)
     return materialised
+
+
+def spread(df: DataFrame, *by: Column) -> DataFrame:
+    """Spread rows over all task slots when the input has fewer splits than slots.
+
+    Large inputs already have many more splits than slots and pass through
+    unchanged (no shuffle).  Only small inputs with a few big row groups are
+    redistributed, by `by` when given (the output partition columns, so each
+    task writes whole output partitions), so that every core works.  `df`
+    must be a scan with row-level operators only (no exchange), so counting
+    its splits plans but runs nothing.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots, *by) if by else df.repartition(slots)

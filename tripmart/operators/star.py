@@ -115,7 +115,7 @@ def fact_staging(kept: DataFrame, dim_fecha: DataFrame) -> DataFrame:
     measures = {
         "trip_distance": money[DISTANCE],
         "fare_amount": money[FARE],
-        **{c: F.coalesce(money[c], F.lit(0).cast("decimal(38,2)")) for c in OPTIONAL_CHARGES},
+        **{c: F.coalesce(money[c], F.lit(0).cast("decimal(18,2)")) for c in OPTIONAL_CHARGES},
         "total_amount": money[TOTAL],
         "duracion_minutos": duration,
     }

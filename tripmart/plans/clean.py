@@ -33,6 +33,7 @@ from tripmart.model import (
 from tripmart.operators import reports, star
 from tripmart.operators.checks import table_counts
 from tripmart.operators.quality import filter_date_range, in_period, passes_all
+from tripmart.operators.sizing import spread
 from tripmart.sources.layers import (
     Warehouse,
     clear_partitions,
@@ -167,7 +168,7 @@ def build_clean(
     write_table(dim_fecha_from_stats(stats, period, midnight_end), warehouse.clean("dim_fecha"))
     dim_fecha = spark.read.parquet(warehouse.clean("dim_fecha"))
     figures = month_figures(stats, dim_fecha)
-    kept = raw.where(in_period(period) & passes_all())
+    kept = spread(raw.where(in_period(period) & passes_all()), F.year(PICKUP), F.month(PICKUP))
     fact = star.build_fact(kept, dim_fecha, failed_periods=figures.failing, keep_period=True)
     write_table(fact, warehouse.fact, "overwrite", (FACT_PERIOD,))
     errors = {p: _overflow_message(p) for p in figures.failing}

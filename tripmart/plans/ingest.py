@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from tripmart.model import FILE_MONTH, FILE_YEAR, LINEAGE
 from tripmart.operators import checks
 from tripmart.operators.conform import conformed_rows, target_schema
+from tripmart.operators.sizing import spread
 from tripmart.operators.star import number_rows
 from tripmart.sources.layers import (
     Warehouse,
@@ -84,7 +85,8 @@ def ingest_raw(
     errors = dict(files.failures)
     readable = [m for m in months if m not in errors]
     try:
-        write_table(conformed_rows(files, target), warehouse.raw, "overwrite", LINEAGE)
+        rows = spread(conformed_rows(files, target), *[F.col(c) for c in LINEAGE])
+        write_table(rows, warehouse.raw, "overwrite", LINEAGE)
     except Exception:
         errors.update(_load_months_one_by_one(spark, files, warehouse, target, readable, first=True))
     counts = _month_counts(spark, warehouse.raw)
