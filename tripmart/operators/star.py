@@ -31,7 +31,7 @@ from tripmart.model import (
     VENDOR_SEED,
     Period,
 )
-from tripmart.operators.quality import filter_date_range
+from tripmart.operators.quality import filter_date_range, in_period, passes_all
 
 # Bit layout of trip keys: month index since 1970-01 | task partition | row within the task.
 _ROW_BITS = 32
@@ -166,20 +166,21 @@ def finish_fact(staging: DataFrame, keep_period: bool = True) -> DataFrame:
 def build_fact(
     kept: DataFrame,
     dim_fecha: DataFrame,
-    failed_periods: Sequence[str] | None = None,
+    failed_periods: Sequence[str] | DataFrame | None = None,
     keep_period: bool = False,
 ) -> DataFrame:
     """The 21-column trip fact from kept raw rows.
 
     A pickup month holding any value beyond decimal(8,2) yields no rows.  When
-    the failing months are already known (`failed_periods`) they are removed
-    with a literal filter; otherwise they are found with a small aggregation
-    (one row per month) that is broadcast against the rows.
+    the failing months are known as a list they are removed with a literal
+    filter; given as a DataFrame (one row per month) or found here with a small
+    aggregation, they are broadcast against the rows.
     """
     staging = fact_staging(kept, dim_fecha)
     if failed_periods is None:
-        bad = F.broadcast(overflowing_periods(staging))
-        staging = staging.join(bad, FACT_PERIOD, "left_anti")
+        failed_periods = overflowing_periods(staging)
+    if isinstance(failed_periods, DataFrame):
+        staging = staging.join(F.broadcast(failed_periods), FACT_PERIOD, "left_anti")
     elif failed_periods:
         staging = staging.where(~F.col(FACT_PERIOD).isin(list(failed_periods)))
     return finish_fact(staging, keep_period)
@@ -224,3 +225,43 @@ def join_location_roles(fact: DataFrame, dim_location: DataFrame) -> DataFrame:
         F.col("zone").alias("dropoff_zone"),
     )
     return fact.join(pu, "pickup_location_id", "left").join(do, "dropoff_location_id", "left")
+
+
+def day_stats(raw: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Per pickup date of the period: raw rows, kept rows, and kept rows that overflow decimal(8,2).
+
+    One scan with partial aggregation; the result has one row per day.
+    """
+    fits = F.expr(" AND ".join(fits_decimal_8_2_sql(sql_ref(c)) for c in (DISTANCE, FARE, TOTAL, *OPTIONAL_CHARGES)))
+    kept = passes_all()
+    rows = raw.where(in_period(period)).select(
+        F.col(PICKUP).cast("date").alias("fecha"),
+        F.col(PICKUP).alias("ts"),
+        kept.alias("kept"),
+        (kept & ~fits).alias("bad"),
+    )
+    return rows.groupBy("fecha").agg(
+        F.count(F.lit(1)).alias("filas"),
+        F.count_if("kept").alias("kept"),
+        F.count_if("bad").alias("bad"),
+        F.min("ts").alias("first_ts"),
+    )
+
+
+def dim_fecha_from_stats(stats: DataFrame, period: Period, midnight_end: bool) -> DataFrame:
+    """The date dimension from per-day stats; with `midnight_end` the last day counts only if a trip began at midnight."""
+    days = stats
+    if midnight_end:
+        last = F.lit(period.last_day.date())
+        days = days.where((F.col("fecha") < last) | (F.col("first_ts") == F.lit(period.last_day).cast("timestamp_ntz")))
+    dates = date_attributes(days.select("fecha"))
+    return number_rows(dates, "fecha_id", [F.col("fecha")]).select(*DATE_COLUMNS)
+
+
+def failing_periods(stats: DataFrame, period: Period = DEFAULT_PERIOD, midnight_end: bool = False) -> DataFrame:
+    """Pickup months with a kept value beyond decimal(8,2) on a date of the date dimension (one row per month)."""
+    days = stats.where(F.col("bad") > 0)
+    if midnight_end:
+        last = F.lit(period.last_day.date())
+        days = days.where((F.col("fecha") < last) | (F.col("first_ts") == F.lit(period.last_day).cast("timestamp_ntz")))
+    return days.select(period_label(F.year("fecha"), F.month("fecha")).alias(FACT_PERIOD)).distinct()

@@ -31,6 +31,7 @@ from tripmart.model import (
     Period,
 )
 from tripmart.operators import reports, star
+from tripmart.operators.star import day_stats, dim_fecha_from_stats
 from tripmart.operators.checks import table_counts
 from tripmart.operators.quality import filter_date_range, in_period, passes_all
 from tripmart.operators.sizing import spread
@@ -48,37 +49,6 @@ CODE_DIMENSIONS = ("dim_vendor", "dim_payment_type", "dim_ratecode")
 CODE_KEYS = {"dim_vendor": "vendor_id", "dim_payment_type": "payment_id", "dim_ratecode": "ratecode_id"}
 
 
-def day_stats(raw: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Per pickup date of the period: raw rows, kept rows, and kept rows that overflow decimal(8,2).
-
-    One scan with partial aggregation; the result has one row per day.
-    """
-    fits = F.expr(" AND ".join(fits_decimal_8_2_sql(sql_ref(c)) for c in (DISTANCE, FARE, TOTAL, *OPTIONAL_CHARGES)))
-    kept = passes_all()
-    rows = raw.where(in_period(period)).select(
-        F.col(PICKUP).cast("date").alias("fecha"),
-        F.col(PICKUP).alias("ts"),
-        kept.alias("kept"),
-        (kept & ~fits).alias("bad"),
-    )
-    return rows.groupBy("fecha").agg(
-        F.count(F.lit(1)).alias("filas"),
-        F.count_if("kept").alias("kept"),
-        F.count_if("bad").alias("bad"),
-        F.min("ts").alias("first_ts"),
-    )
-
-
-def dim_fecha_from_stats(stats: DataFrame, period: Period, midnight_end: bool) -> DataFrame:
-    """The date dimension from per-day stats; with `midnight_end` the last day counts only if a trip began at midnight."""
-    days = stats
-    if midnight_end:
-        last = F.lit(period.last_day.date())
-        days = days.where((F.col("fecha") < last) | (F.col("first_ts") == F.lit(period.last_day).cast("timestamp_ntz")))
-    dates = star.date_attributes(days.select("fecha"))
-    return star.number_rows(dates, "fecha_id", [F.col("fecha")]).select(*star.DATE_COLUMNS)
-
-
 @dataclass
 class MonthFigures:
     raw: dict[str, int]

@@ -36,9 +36,14 @@ class TripModel:
     def kept(self) -> DataFrame:
         return apply_quality_rules(self.raw, self.period)
 
+    @cached_property
+    def day_stats(self) -> DataFrame:
+        """Per pickup date of the period: raw, kept and overflowing rows (one row per day)."""
+        return star.day_stats(self.raw, self.period)
+
     @cached_property
     def dim_fecha(self) -> DataFrame:
-        return star.build_dim_fecha(self.raw, self.period, self.midnight_end)
+        return star.dim_fecha_from_stats(self.day_stats, self.period, self.midnight_end)
 
     @cached_property
     def dim_location(self) -> DataFrame:
@@ -52,9 +57,14 @@ class TripModel:
     def staging(self) -> DataFrame:
         return star.fact_staging(self.kept, self.dim_fecha)
 
+    @cached_property
+    def failing_periods(self) -> DataFrame:
+        return star.failing_periods(self.day_stats, self.period, self.midnight_end)
+
     @cached_property
     def fact(self) -> DataFrame:
-        return star.build_fact(self.kept, self.dim_fecha)
+        """The fact; the date dimension and failing months share one aggregation over raw."""
+        return star.build_fact(self.kept, self.dim_fecha, self.failing_periods)
 
     def locations_checked(self) -> DataFrame:
         """The location dimension, materialised and broadcast only when its size is proven small."""
