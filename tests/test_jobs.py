@@ -106,3 +106,24 @@ def test_stream_fact_equals_batch_fact(spark, tiny):
     values = [c for c in FACT_VALUES if c != "fecha_id"]
     assert rows_of(streamed, values) == rows_of(model_from_tables(spark, tiny).fact, values)
     assert streamed.select("viaje_id").distinct().count() == streamed.count()
+
+
+def test_zone_table_grows_by_appending_only(spark, tiny, tmp_path):
+    zones = spark.read.parquet(os.path.join(tiny, "taxi_zones.parquet"))
+    # A zone table that lacks two ids the trips use.
+    partial = zones.where("LocationID NOT IN (132, 161)")
+    partial.write.parquet(str(tmp_path / "zones"))
+    raw = reports.raw_rows(spark, tiny)
+    added = clean.append_missing_zones(spark, raw, str(tmp_path / "zones"))
+    assert sorted(r["LocationID"] for r in added.collect()) == [132, 161]
+    assert clean.append_missing_zones(spark, raw, str(tmp_path / "zones")).count() == 0
+    after = spark.read.parquet(str(tmp_path / "zones"))
+    assert rows_of(after.where("LocationID NOT IN (132, 161)")) == rows_of(partial)
+
+
+def test_location_names_rewritten_from_lookup(spark, tiny, built):
+    wh, _ = built
+    zones = spark.read.parquet(os.path.join(tiny, "taxi_zones.parquet"))
+    named = clean.enrich_dim_location(spark, wh, zones)
+    expected = reports.enrich_location_dimension(spark, tiny)
+    assert rows_of(named) == rows_of(expected)

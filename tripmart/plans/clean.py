@@ -205,15 +205,50 @@ def validate_model(spark: SparkSession, warehouse: Warehouse, period: Period = D
         "Viajes sin vendor": (dims["dim_vendor"], "vendor_id"),
         "Viajes sin payment": (dims["dim_payment_type"], "payment_id"),
     }
+    outputs = {
+        "clean_conteo_tablas": counts,
+        "clean_kpis": reports.fact_kpis(fact),
+        "clean_huerfanos": reports.orphan_key_check(fact, checks_),
+        "clean_conteo_mensual": reports.clean_monthly_counts(fact, dims["dim_fecha"]),
+        "clean_resumen_vendor": reports.vendor_monthly_summary(fact, dims["dim_fecha"], dims["dim_vendor"]),
+    }
+    for name, df in outputs.items():
+        write_table(df, warehouse.report(name))
+    read = {name: spark.read.parquet(warehouse.report(name)) for name in outputs}
     return ModelValidation(
-        table_counts=counts,
-        kpis=reports.fact_kpis(fact),
-        orphans=reports.orphan_key_check(fact, checks_),
-        monthly_counts=reports.clean_monthly_counts(fact, dims["dim_fecha"]),
-        vendor_summary=reports.vendor_monthly_summary(fact, dims["dim_fecha"], dims["dim_vendor"]),
+        table_counts=read["clean_conteo_tablas"],
+        kpis=read["clean_kpis"],
+        orphans=read["clean_huerfanos"],
+        monthly_counts=read["clean_conteo_mensual"],
+        vendor_summary=read["clean_resumen_vendor"],
     )
 
 
+def append_missing_zones(spark: SparkSession, raw: DataFrame, zones_path: str) -> DataFrame:
+    """Append raw location ids that an existing zone table lacks (names NULL); existing rows stay as stored.
+
+    The zone table keeps its own column names (LocationID, Borough, Zone, …);
+    returns the appended rows.  Running it again appends nothing.
+    """
+    zones = spark.read.parquet(zones_path)
+    key = "LocationID"
+    seen = star.location_ids(raw).select(F.col("location_id").cast(zones.schema[key].dataType).alias(key))
+    new = star.insert_missing(zones, seen, key)
+    new = new.select(*[F.col(key) if f.name == key else F.lit(None).cast(f.dataType).alias(f.name) for f in zones.schema.fields])
+    new = new.checkpoint(eager=True)
+    if not new.isEmpty():
+        write_table(new, zones_path, mode="append")
+    return new
+
+
+def enrich_dim_location(spark: SparkSession, warehouse: Warehouse, zones: DataFrame) -> DataFrame:
+    """Rewrite the location dimension with borough and zone names from the zone lookup."""
+    current = spark.read.parquet(warehouse.clean("dim_location"))
+    named = star.enrich_locations(current, zones).checkpoint(eager=True)
+    write_table(named, warehouse.clean("dim_location"))
+    return spark.read.parquet(warehouse.clean("dim_location"))
+
+
 def rebuild_fact_months(
     spark: SparkSession, warehouse: Warehouse, labels: list[str], period: Period = DEFAULT_PERIOD
 ) -> DataFrame:

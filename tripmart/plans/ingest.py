@@ -161,6 +161,7 @@ def resume_ingest(
             errors.update(_load_months_one_by_one(spark, subset, warehouse, target, readable, first=False))
     report = _report(spark, todo, _month_counts(spark, warehouse.raw), errors, subset)
     _write_manifest(spark, warehouse, report)
+    append_load_log(spark, report, warehouse.load_log)
     return report
 
 
@@ -219,13 +220,25 @@ class RawValidation:
 
 
 def validate_raw(spark: SparkSession, warehouse: Warehouse, report: DataFrame, run_ts: dt.datetime | None = None) -> RawValidation:
-    """Profile raw, mark the report validated, append it to the audit log, and summarise raw."""
+    """Profile raw, mark the report validated, append it to the audit log, and summarise raw.
+
+    The three profiles (monthly counts, key NULL counts, extent) are written
+    to the warehouse's report folder and returned read back.
+    """
     raw = spark.read.parquet(warehouse.raw)
     checked = validated(report)
     append_load_log(spark, checked, warehouse.load_log, run_ts)
+    profiles = {
+        "raw_conteo_mensual": checks.raw_monthly_counts(raw),
+        "raw_nulos_clave": checks.key_null_counts(raw),
+        "raw_extension": checks.raw_extent(raw),
+    }
+    for name, df in profiles.items():
+        write_table(df, warehouse.report(name))
+    read = {name: spark.read.parquet(warehouse.report(name)) for name in profiles}
     return RawValidation(
         report=checked,
-        monthly_counts=checks.raw_monthly_counts(raw),
-        key_nulls=checks.key_null_counts(raw),
-        extent=checks.raw_extent(raw),
+        monthly_counts=read["raw_conteo_mensual"],
+        key_nulls=read["raw_nulos_clave"],
+        extent=read["raw_extension"],
     )
