@@ -35,6 +35,7 @@ from tripmart.operators.star import day_stats, dim_fecha_from_stats
 from tripmart.operators.checks import table_counts
 from tripmart.operators.quality import filter_date_range, in_period, passes_all
 from tripmart.operators.sizing import spread
+from tripmart.plans.ingest import raw_holding
 from tripmart.sources.layers import (
     Warehouse,
     clear_partitions,
@@ -261,10 +262,11 @@ def rebuild_fact_months(
     raw = spark.read.parquet(warehouse.raw)
     dims = ensure_dimensions(spark, warehouse, raw, period)
     dim_fecha = dims["dim_fecha"]
+    holding = raw_holding(spark, warehouse, labels)
     months = [tuple(int(x) for x in p.split("-")) for p in labels]
     subset = None
     for y, m in months:
-        one = filter_date_range(raw, Period((y, m), (y, m)))
+        one = filter_date_range(holding, Period((y, m), (y, m)))
         subset = one if subset is None else subset.union(one)
     stats = day_stats(subset, period).checkpoint(eager=True)
     figures = month_figures(stats, dim_fecha)

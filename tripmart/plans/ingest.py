@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripmart.model import FILE_MONTH, FILE_YEAR, LINEAGE
+from tripmart.functions import period_label
+from tripmart.model import FILE_MONTH, FILE_YEAR, LINEAGE, PICKUP
 from tripmart.operators import checks
 from tripmart.operators.conform import conformed_rows, target_schema
 from tripmart.operators.sizing import spread
@@ -61,6 +62,43 @@ def _report(
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
+def pickup_month_index(raw: DataFrame) -> DataFrame:
+    """Per file month, the pickup months its rows hold (NULL pickups excluded), with row counts.
+
+    A small table (file months x pickup months seen) that lets a reload of one
+    pickup month read only the raw partitions holding it.
+    """
+    rows = raw.where(F.col(PICKUP).isNotNull()).select(
+        *LINEAGE, period_label(F.year(PICKUP), F.month(PICKUP)).alias("periodo")
+    )
+    return rows.groupBy(*LINEAGE, "periodo").agg(F.count(F.lit(1)).alias("filas"))
+
+
+def refresh_pickup_index(spark: SparkSession, warehouse: Warehouse) -> None:
+    """Rewrite the pickup-month index of the raw table (two columns read)."""
+    index = pickup_month_index(spark.read.parquet(warehouse.raw)).checkpoint(eager=True)
+    write_table(index, warehouse.pickup_index)
+
+
+def raw_holding(spark: SparkSession, warehouse: Warehouse, labels: list[str]) -> DataFrame:
+    """Raw rows of the file months that hold pickups of the given months (partition pruning).
+
+    Falls back to the whole raw table when no index was written.
+    """
+    raw = spark.read.parquet(warehouse.raw)
+    index = read_optional(spark, warehouse.pickup_index)
+    if index is None:
+        return raw
+    parts = index.where(F.col("periodo").isin(labels)).select(*LINEAGE).distinct().collect()
+    if not parts:
+        return raw.where(F.lit(False))
+    cond = None
+    for p in parts:
+        one = (F.col(LINEAGE[0]) == p[0]) & (F.col(LINEAGE[1]) == p[1])
+        cond = one if cond is None else cond | one
+    return raw.where(cond)
+
+
 def _write_manifest(spark: SparkSession, wh: Warehouse, report: DataFrame, mode: str = "append") -> None:
     """Record the months that loaded completely (after their data was committed)."""
     done = report.where(F.col("estado") == "OK")
@@ -91,6 +129,7 @@ def ingest_raw(
         errors.update(_load_months_one_by_one(spark, files, warehouse, target, readable, first=True))
     counts = _month_counts(spark, warehouse.raw)
     report = _report(spark, months, counts, errors, files)
+    refresh_pickup_index(spark, warehouse)
     _write_manifest(spark, warehouse, report, mode="overwrite")
     return report
 
@@ -160,6 +199,7 @@ def resume_ingest(
         except Exception:
             errors.update(_load_months_one_by_one(spark, subset, warehouse, target, readable, first=False))
     report = _report(spark, todo, _month_counts(spark, warehouse.raw), errors, subset)
+    refresh_pickup_index(spark, warehouse)
     _write_manifest(spark, warehouse, report)
     append_load_log(spark, report, warehouse.load_log)
     return report

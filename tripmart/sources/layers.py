@@ -35,6 +35,11 @@ class Warehouse:
     def load_log(self) -> str:
         return self._path("raw", "log_carga")
 
+    @property
+    def pickup_index(self) -> str:
+        """Which pickup months each raw file month holds (a few rows per file month)."""
+        return self._path("raw", "_indice_meses_viaje")
+
     @property
     def ingest_manifest(self) -> str:
         """Per-month record of completed raw loads, written after each commit."""
