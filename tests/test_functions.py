@@ -42,3 +42,30 @@ def test_mean_is_rounded_once(spark):
     df = spark.createDataFrame(rows, "v decimal(8,2)")
     got = df.agg(exact_mean(F.sum("v"), F.count("v"), 2)).first()[0]
     assert got == Decimal("0.00")
+
+
+def test_optional_formats_parse_as_wall_clock(spark):
+    from tripmart.operators.conform import coerce_timestamps
+
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([("2023-03-12 02:30:00",), ("03/12/2023 02:30",), ("junk",), (None,)], "t string")
+        got = [r[0] for r in coerce_timestamps(df, ["t", "absent"], ["MM/dd/yyyy HH:mm"]).collect()]
+        assert [str(v) if v else None for v in got] == ["2023-03-12 02:30:00", "2023-03-12 02:30:00", None, None]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_database_round_trip(spark):
+    import uuid
+
+    from tripmart.sources.database import read_jdbc, write_jdbc
+
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    df = spark.range(1, 251).selectExpr("id", "id * 2 AS twice")
+    write_jdbc(df.limit(0), url, "T", "overwrite", props)
+    assert read_jdbc(spark, url, "T", props).count() == 0
+    write_jdbc(df, url, "T", "append", props, batch_size=100)
+    back = read_jdbc(spark, url, "T", props, partition_column="ID", lower=1, upper=250, partitions=4)
+    assert sorted(tuple(r) for r in back.collect()) == [(i, 2 * i) for i in range(1, 251)]

@@ -101,6 +101,37 @@ def conform_schema(
     return df.select(*cols, *keep)
 
 
+def _wall_clock_parse_sql(ref: str, fmt: str) -> str:
+    """SQL: text parsed with a pattern as a wall-clock timestamp_ntz, NULL when it does not parse.
+
+    The text is read as a UTC instant (an explicit +0000 offset is appended) and
+    turned back into wall-clock time by whole microseconds, so the session time
+    zone, including its daylight-saving gaps, plays no part.
+    """
+    pattern = fmt.replace("'", "''")
+    instant = f"try_to_timestamp(concat({ref}, ' +0000'), '{pattern} Z')"
+    return f"timestampadd(MICROSECOND, unix_micros({instant}), TIMESTAMP_NTZ'1970-01-01 00:00:00')"
+
+
+def coerce_timestamps(df: DataFrame, cols: Sequence[str], formats: Sequence[str] = ()) -> DataFrame:
+    """Parse the listed text columns that are present as wall-clock timestamps; bad values become NULL.
+
+    Text in the form 'YYYY-MM-DD HH:MM:SS' always parses; each of `formats`
+    (Spark datetime patterns such as 'MM/dd/yyyy HH:mm') is tried after it.
+    Columns that are already timestamps pass unchanged.
+    """
+    types = dict(df.dtypes)
+    out = {}
+    for c in cols:
+        if c not in types or types[c] != "string":
+            continue
+        parsed = F.expr(parse_timestamp_text_sql(sql_ref(c)))
+        for fmt in formats:
+            parsed = F.coalesce(parsed, F.expr(_wall_clock_parse_sql(sql_ref(c), fmt)))
+        out[c] = parsed
+    return df.withColumns(out) if out else df
+
+
 def target_schema(files: MonthlyFiles) -> StructType:
     """The raw layout: the first readable month's normalised columns, then the lineage columns."""
     first = files.first_month_part()

@@ -218,7 +218,7 @@ def monthly_orphan_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
         "payment": (m.seeds["dim_payment_type"], "payment_id"),
         "ratecode": (m.seeds["dim_ratecode"], "ratecode_id"),
     }
-    fact = star.build_fact(m.kept, m.dim_fecha, keep_period=True)
+    fact = star.build_fact(m.kept, m.dim_fecha, m.failing_periods, keep_period=True)
     counts = reports.orphan_counts(fact, dims, by=(FACT_PERIOD,))
     entries = [F.struct(F.lit(k).alias("clave"), F.col(k).alias("huerfanos")) for k in dims]
     long = counts.select(FACT_PERIOD, F.explode(F.array(*entries)).alias("e"))
