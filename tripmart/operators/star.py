@@ -33,9 +33,10 @@ from tripmart.model import (
 )
 from tripmart.operators.quality import filter_date_range, in_period, passes_all
 
-# Bit layout of trip keys: month index since 1970-01 | task partition | row within the task.
-_ROW_BITS = 32
-_PARTITION_BITS = 20
+# Bit layout of trip keys: month index since 1970-01 (11 bits) | task partition (24 bits)
+# | row within the task (28 bits).
+_ROW_BITS = 28
+_PARTITION_BITS = 24
 _MONTH_SHIFT = _ROW_BITS + _PARTITION_BITS
 _EPOCH_MONTH = 1970 * 12
 
@@ -148,9 +149,14 @@ def trip_keys(pickup: Column) -> Column:
     without touching the keys of other months.
     """
     month_index = (F.year(pickup) * 12 + F.month(pickup) - 1 - _EPOCH_MONTH).cast("bigint")
-    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
     part = F.spark_partition_id().cast("bigint")
-    return F.shiftleft(month_index, _MONTH_SHIFT).bitwiseOR(F.shiftleft(part, _ROW_BITS)).bitwiseOR(row)
+    key = F.shiftleft(month_index, _MONTH_SHIFT).bitwiseOR(F.shiftleft(part, _ROW_BITS)).bitwiseOR(row)
+    out_of_range = (
+        (row >= F.lit(1 << _ROW_BITS)) | (part >= F.lit(1 << _PARTITION_BITS))
+        | (month_index < 0) | (month_index >= F.lit(1 << (63 - _MONTH_SHIFT)))
+    )
+    return F.when(out_of_range, F.raise_error(F.lit("trip key out of range: too many rows per task or tasks"))).otherwise(key)
 
 
 def finish_fact(staging: DataFrame, keep_period: bool = True) -> DataFrame:

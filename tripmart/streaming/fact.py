@@ -19,13 +19,15 @@ _PARTITION_BITS = 12
 
 def batch_trip_keys(batch_id: int) -> F.Column:
     """Keys unique across micro-batches: batch id, task partition and row within the task."""
-    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
     part = F.spark_partition_id().cast("bigint")
-    return (
+    key = (
         F.shiftleft(F.lit(batch_id).cast("bigint"), _ROW_BITS + _PARTITION_BITS)
         .bitwiseOR(F.shiftleft(part, _ROW_BITS))
         .bitwiseOR(row)
     )
+    out_of_range = (row >= F.lit(1 << _ROW_BITS)) | (part >= F.lit(1 << _PARTITION_BITS))
+    return F.when(out_of_range, F.raise_error(F.lit("trip key out of range in a micro-batch"))).otherwise(key)
 
 
 def load_fact_batch(
