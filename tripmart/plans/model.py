@@ -29,9 +29,16 @@ class TripModel:
     raw: DataFrame
     period: Period = DEFAULT_PERIOD
     midnight_end: bool = False
-    zones: DataFrame | None = None
+    zones_source: tuple[str, str] | None = None
     extra: dict = field(default_factory=dict)
 
+    @cached_property
+    def zones(self) -> DataFrame | None:
+        """The zone lookup, read when a report first needs it."""
+        if self.zones_source is None:
+            return None
+        return read_table(self.spark, *self.zones_source)
+
     @cached_property
     def kept(self) -> DataFrame:
         return apply_quality_rules(self.raw, self.period)
@@ -81,5 +88,4 @@ def model_from_tables(
 ) -> TripModel:
     """The trip model over the monthly trip files and zone lookup of a folder of tables."""
     raw = conformed_rows(trip_files(spark, tables_dir, period))
-    zones = read_table(spark, tables_dir, ZONES)
-    return TripModel(spark, raw, period, midnight_end, zones)
+    return TripModel(spark, raw, period, midnight_end, (tables_dir, ZONES))

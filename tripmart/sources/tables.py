@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 from tripmart.model import DEFAULT_PERIOD, Period
 from tripmart.sources.monthly import MonthlyFiles, from_tables
@@ -31,11 +32,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def read_table_if_present(spark: SparkSession, tables_dir: str, name: str) -> DataFrame | None:
+    """The table, or None when the folder has no such table (works for any Hadoop-compatible path)."""
+    try:
+        return read_table(spark, tables_dir, name)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return None
+        raise
+
+
 def trip_files(spark: SparkSession, tables_dir: str, period: Period = DEFAULT_PERIOD) -> MonthlyFiles:
-    """All monthly trip files of the folder: the regular months and the drifted month."""
+    """All monthly trip files of the folder: the regular months and, when present, the drifted month."""
     frames = [read_table(spark, tables_dir, TRIPS)]
-    if os.path.exists(table_path(tables_dir, TRIPS_DRIFT)):
-        frames.append(read_table(spark, tables_dir, TRIPS_DRIFT))
+    drift = read_table_if_present(spark, tables_dir, TRIPS_DRIFT)
+    if drift is not None:
+        frames.append(drift)
     return from_tables(frames, period)
 
 

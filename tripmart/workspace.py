@@ -2,8 +2,9 @@
 
 Intermediate tables live under the shared folder the session names in
 ``spark.checkpoint.dir``, so that every executor of a cluster can read them
-and a lost executor never loses written data.  Only when a session names no
-such folder (a local test session) is a private temporary folder set.
+and a lost executor never loses written data.  Only a local session that
+names no such folder (a test session) gets a private temporary folder; a
+cluster session without one is an error.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
         configured = tempfile.mkdtemp(prefix="tripmart-checkpoints-")
         spark.conf.set(CHECKPOINT_CONF, configured)
     sc.setCheckpointDir(configured)
