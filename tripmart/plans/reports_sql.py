@@ -305,3 +305,81 @@ REFERENCE_SQL = {
     "ratecode_monthly_summary": RATECODE_MONTHLY_SUMMARY,
     "orphan_key_check": ORPHAN_KEY_CHECK,
 }
+
+
+_PROFILE_TYPES = (
+    ("vendorid", "bigint"), ("tpep_pickup_datetime", "timestamp_ntz"), ("tpep_dropoff_datetime", "timestamp_ntz"),
+    ("passenger_count", "double"), ("trip_distance", "double"), ("ratecodeid", "double"), ("store_and_fwd_flag", "string"),
+    ("pulocationid", "bigint"), ("dolocationid", "bigint"), ("payment_type", "bigint"), ("fare_amount", "double"),
+    ("extra", "double"), ("mta_tax", "double"), ("tip_amount", "double"), ("tolls_amount", "double"),
+    ("improvement_surcharge", "double"), ("total_amount", "double"), ("congestion_surcharge", "double"),
+    ("airport_fee", "double"), ("_anio", "int"), ("_mes", "int"),
+)
+
+PROFILE_RAW_COLUMNS = f"""WITH {RAW_ROWS}
+{' UNION ALL '.join(f"SELECT '{c}' AS column, '{t}' AS type, CAST(COUNT({c}) AS BIGINT) AS non_null, CAST(COUNT(*) - COUNT({c}) AS BIGINT) AS nulls FROM raw" for c, t in _PROFILE_TYPES)}"""
+
+# The six fact keys with the dimension each must match (location members from raw).
+ORPHAN_MEMBERS = f"""dim_location AS (
+  SELECT DISTINCT CAST(id AS INTEGER) AS location_id FROM (SELECT pulocationid AS id FROM raw UNION ALL SELECT dolocationid FROM raw) WHERE id IS NOT NULL)"""
+
+MONTHLY_ORPHAN_TREND = f"""WITH {MODEL}, {ORPHAN_MEMBERS}
+SELECT periodo, clave, CAST(huerfanos AS BIGINT) AS huerfanos FROM (
+  SELECT periodo,
+    COUNT(*) FILTER (WHERE fecha_id IS NULL OR fecha_id NOT IN (SELECT fecha_id FROM dim_fecha)) AS fecha,
+    COUNT(*) FILTER (WHERE vendor_id IS NULL OR vendor_id NOT IN (SELECT vendor_id FROM dim_vendor)) AS vendor,
+    COUNT(*) FILTER (WHERE pickup_location_id IS NULL OR pickup_location_id NOT IN (SELECT location_id FROM dim_location)) AS pickup_location,
+    COUNT(*) FILTER (WHERE dropoff_location_id IS NULL OR dropoff_location_id NOT IN (SELECT location_id FROM dim_location)) AS dropoff_location,
+    COUNT(*) FILTER (WHERE payment_id IS NULL OR payment_id NOT IN (SELECT payment_id FROM dim_payment_type)) AS payment,
+    COUNT(*) FILTER (WHERE ratecode_id IS NULL OR ratecode_id NOT IN (SELECT ratecode_id FROM dim_ratecode)) AS ratecode
+  FROM fact GROUP BY periodo)
+UNPIVOT (huerfanos FOR clave IN (fecha, vendor, pickup_location, dropoff_location, payment, ratecode))"""
+
+CHECK_MODEL_CONSTRAINTS = f"""WITH {MODEL}, {ORPHAN_MEMBERS}
+SELECT restriccion, CAST(violaciones AS BIGINT) AS violaciones FROM (
+  SELECT 'pk_fact_viajes' AS restriccion, 0 AS violaciones
+  UNION ALL SELECT 'pk_dim_fecha', COUNT(*) - COUNT(DISTINCT fecha_id) + COUNT(*) FILTER (WHERE fecha_id IS NULL) FROM dim_fecha
+  UNION ALL SELECT 'pk_dim_location', COUNT(*) - COUNT(DISTINCT location_id) + COUNT(*) FILTER (WHERE location_id IS NULL) FROM dim_location
+  UNION ALL SELECT 'uq_dim_fecha_fecha', COUNT(fecha) - COUNT(DISTINCT fecha) FROM dim_fecha
+  UNION ALL SELECT 'nn_dim_fecha_fecha', COUNT(*) FILTER (WHERE fecha IS NULL) FROM dim_fecha
+  UNION ALL SELECT 'fk_fecha', COUNT(*) FILTER (WHERE fecha_id IS NOT NULL AND fecha_id NOT IN (SELECT fecha_id FROM dim_fecha)) FROM staged
+  UNION ALL SELECT 'fk_vendor', COUNT(*) FILTER (WHERE vendor_id NOT IN (SELECT vendor_id FROM dim_vendor)) FROM staged
+  UNION ALL SELECT 'fk_pickup_location', COUNT(*) FILTER (WHERE pickup_location_id NOT IN (SELECT location_id FROM dim_location)) FROM staged
+  UNION ALL SELECT 'fk_dropoff_location', COUNT(*) FILTER (WHERE dropoff_location_id NOT IN (SELECT location_id FROM dim_location)) FROM staged
+  UNION ALL SELECT 'fk_payment', COUNT(*) FILTER (WHERE payment_id NOT IN (SELECT payment_id FROM dim_payment_type)) FROM staged
+  UNION ALL SELECT 'fk_ratecode', COUNT(*) FILTER (WHERE ratecode_id NOT IN (SELECT ratecode_id FROM dim_ratecode)) FROM staged
+  UNION ALL SELECT 'range_decimal_8_2', COUNT(*) FILTER (WHERE NOT fits) FROM staged)"""
+
+_ZONES_NAMED = "SELECT CAST(LocationID AS INTEGER) AS location_id, Borough AS borough, Zone AS zone FROM taxi_zones"
+
+ENRICH_LOCATION_DIMENSION = f"""WITH {RAW_ROWS}, {ORPHAN_MEMBERS}
+SELECT d.location_id, z.borough, z.zone FROM dim_location d LEFT JOIN ({_ZONES_NAMED}) z USING (location_id)"""
+
+INSERT_MISSING_ZONES = f"""WITH {RAW_ROWS}, {ORPHAN_MEMBERS}
+SELECT CAST(LocationID AS BIGINT) AS location_id, Borough AS borough, Zone AS zone FROM taxi_zones
+UNION ALL
+SELECT CAST(location_id AS BIGINT), CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR) FROM dim_location
+WHERE location_id NOT IN (SELECT LocationID FROM taxi_zones)"""
+
+RESOLVE_TRIP_ZONES = f"""WITH {MODEL}, {ORPHAN_MEMBERS},
+named AS (SELECT d.location_id, z.borough, z.zone FROM dim_location d LEFT JOIN ({_ZONES_NAMED}) z USING (location_id))
+SELECT f.pickup_datetime, f.dropoff_datetime, f.total_amount,
+       f.pickup_location_id, p.borough AS pickup_borough, p.zone AS pickup_zone,
+       f.dropoff_location_id, d.borough AS dropoff_borough, d.zone AS dropoff_zone
+FROM fact f LEFT JOIN named p ON f.pickup_location_id = p.location_id LEFT JOIN named d ON f.dropoff_location_id = d.location_id"""
+
+BOROUGH_MONTHLY_REVENUE = f"""WITH {MODEL}, {ORPHAN_MEMBERS},
+named AS (SELECT d.location_id, z.borough FROM dim_location d LEFT JOIN ({_ZONES_NAMED}) z USING (location_id))
+SELECT dd.anio, dd.mes, n.borough, CAST(COUNT(*) AS BIGINT) AS viajes, CAST(SUM(f.total_amount) AS DECIMAL(18,2)) AS ingreso
+FROM fact f JOIN dim_fecha dd USING (fecha_id) LEFT JOIN named n ON f.pickup_location_id = n.location_id
+GROUP BY 1, 2, 3"""
+
+REFERENCE_SQL.update({
+    "profile_raw_columns": PROFILE_RAW_COLUMNS,
+    "monthly_orphan_trend": MONTHLY_ORPHAN_TREND,
+    "check_model_constraints": CHECK_MODEL_CONSTRAINTS,
+    "enrich_location_dimension": ENRICH_LOCATION_DIMENSION,
+    "insert_missing_zones": INSERT_MISSING_ZONES,
+    "resolve_trip_zones": RESOLVE_TRIP_ZONES,
+    "borough_monthly_revenue": BOROUGH_MONTHLY_REVENUE,
+})
