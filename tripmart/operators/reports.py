@@ -242,3 +242,39 @@ def orphan_counts(fact: DataFrame, dims: dict[str, tuple[DataFrame, str]], by: t
     rows, flags = orphan_flags(fact, dims)
     aggs = [F.count_if(F.col(flag).isNull()).cast("bigint").alias(name) for name, flag in flags.items()]
     return rows.groupBy(*by).agg(*aggs) if by else rows.agg(*aggs)
+
+
+def service_zone_monthly_revenue(fact: DataFrame, dim_fecha: DataFrame, zones: DataFrame) -> DataFrame:
+    """Monthly trips and revenue by the pickup zone's service zone (Airports, Core, Outer, …).
+
+    Per-zone totals are aggregated first and then named, so trip rows never
+    meet the lookup; ids the lookup lacks fall in the NULL service zone.
+    """
+    rows = with_month(fact.select("fecha_id", "pickup_location_id", "total_amount"), dim_fecha)
+    per_zone = rows.groupBy("anio", "mes", "pickup_location_id").agg(
+        F.count(F.lit(1)).alias("viajes"), F.sum("total_amount").alias("ingreso")
+    )
+    names = zones.select(
+        F.col("LocationID").cast("int").alias("pickup_location_id"), F.col("service_zone")
+    ).dropDuplicates(["pickup_location_id"])
+    named = per_zone.join(F.broadcast(names), "pickup_location_id", "left")
+    return named.groupBy("anio", "mes", "service_zone").agg(
+        F.sum("viajes").cast("bigint").alias("viajes"),
+        F.sum("ingreso").cast("decimal(18,2)").alias("ingreso"),
+    )
+
+
+def load_log_history(log: DataFrame) -> DataFrame:
+    """Every audit-log run per month, in run order, flagging a row count that differs from the month's previous run.
+
+    Copies of one record (same id) count once.  The window is per month over
+    that month's runs only, so it stays small however long the log grows.
+    """
+    runs = log.dropDuplicates(["id"])
+    w = Window.partitionBy("anio", "mes").orderBy("ejecutado_en", "id")
+    previous = F.lag("filas").over(w)
+    return runs.select(
+        "anio", "mes", "id", "ejecutado_en", "filas", "estado",
+        F.row_number().over(w).cast("int").alias("carga"),
+        F.coalesce(previous != F.col("filas"), F.lit(False)).alias("cambio_filas"),
+    )

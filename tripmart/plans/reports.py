@@ -298,3 +298,16 @@ def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tripmart.operators.conform import schema_drift_report as drift
 
     return drift(trip_files(spark, tables_dir, DEFAULT_PERIOD))
+
+
+def service_zone_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly trips and revenue by pickup service zone."""
+    m = model_from_tables(spark, tables_dir)
+    return reports.service_zone_monthly_revenue(m.fact, m.dim_fecha, m.zones)
+
+
+def load_log_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The audit log's runs per month, flagging months whose loaded row count changed."""
+    from tripmart.sources.tables import LOAD_LOG
+
+    return reports.load_log_history(read_table(spark, tables_dir, LOAD_LOG))

@@ -383,3 +383,19 @@ REFERENCE_SQL.update({
     "resolve_trip_zones": RESOLVE_TRIP_ZONES,
     "borough_monthly_revenue": BOROUGH_MONTHLY_REVENUE,
 })
+
+SERVICE_ZONE_MONTHLY_REVENUE = f"""WITH {MODEL}
+SELECT d.anio, d.mes, z.service_zone, CAST(COUNT(*) AS BIGINT) AS viajes, CAST(SUM(f.total_amount) AS DECIMAL(18,2)) AS ingreso
+FROM fact f JOIN dim_fecha d USING (fecha_id)
+LEFT JOIN (SELECT CAST(LocationID AS INTEGER) AS pickup_location_id, service_zone FROM taxi_zones) z USING (pickup_location_id)
+GROUP BY 1, 2, 3"""
+
+LOAD_LOG_HISTORY = """WITH runs AS (SELECT DISTINCT * FROM load_log)
+SELECT anio, mes, id, ejecutado_en, filas, estado,
+       CAST(row_number() OVER w AS INTEGER) AS carga,
+       COALESCE(lag(filas) OVER w <> filas, false) AS cambio_filas
+FROM runs WINDOW w AS (PARTITION BY anio, mes ORDER BY ejecutado_en, id)"""
+
+REFERENCE_SQL.update({
+    "service_zone_monthly_revenue": SERVICE_ZONE_MONTHLY_REVENUE,
+})
