@@ -36,7 +36,12 @@ def spread(df: DataFrame, *by: Column) -> DataFrame:
     must be a scan with row-level operators only (no exchange), so counting
     its splits plans but runs nothing.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # A remote (Connect) session cannot count splits; leave the rows where they are.
+        return df
+    if splits >= slots:
         return df
     return df.repartition(slots, *by) if by else df.repartition(slots)

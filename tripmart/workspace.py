@@ -20,7 +20,14 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set on the context if not set yet."""
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A remote (Connect) session: the server owns the context and its settings.
+        configured = spark.conf.get(CHECKPOINT_CONF, None)
+        if not configured:
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current
