@@ -62,22 +62,27 @@ def _report(
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
-def pickup_month_index(raw: DataFrame) -> DataFrame:
-    """Per file month, the pickup months its rows hold (NULL pickups excluded), with row counts.
+INDEX_SCHEMA = "_anio int, _mes int, periodo string, filas bigint"
 
-    A small table (file months x pickup months seen) that lets a reload of one
-    pickup month read only the raw partitions holding it.
-    """
-    rows = raw.where(F.col(PICKUP).isNotNull()).select(
-        *LINEAGE, period_label(F.year(PICKUP), F.month(PICKUP)).alias("periodo")
-    )
-    return rows.groupBy(*LINEAGE, "periodo").agg(F.count(F.lit(1)).alias("filas"))
 
+def refresh_pickup_index(spark: SparkSession, warehouse: Warehouse) -> dict[tuple[int, int], int]:
+    """Rewrite the pickup-month index of the raw table; return the rows per file month.
 
-def refresh_pickup_index(spark: SparkSession, warehouse: Warehouse) -> None:
-    """Rewrite the pickup-month index of the raw table (two columns read)."""
-    index = pickup_month_index(spark.read.parquet(warehouse.raw)).checkpoint(eager=True)
-    write_table(index, warehouse.pickup_index)
+    One aggregation (file month x pickup month, a few rows per file month)
+    yields both the index and the per-month row counts.
+    """
+    raw = spark.read.parquet(warehouse.raw)
+    label = period_label(F.year(PICKUP), F.month(PICKUP))
+    cells = raw.groupBy(*LINEAGE, label.alias("periodo")).agg(F.count(F.lit(1)).alias("filas")).collect()
+    counts: dict[tuple[int, int], int] = {}
+    index = []
+    for r in cells:
+        key = (r[FILE_YEAR], r[FILE_MONTH])
+        counts[key] = counts.get(key, 0) + r["filas"]
+        if r["periodo"] is not None:
+            index.append((r[FILE_YEAR], r[FILE_MONTH], r["periodo"], r["filas"]))
+    write_table(spark.createDataFrame(index, INDEX_SCHEMA), warehouse.pickup_index)
+    return counts
 
 
 def raw_holding(spark: SparkSession, warehouse: Warehouse, labels: list[str]) -> DataFrame:
@@ -127,9 +132,8 @@ def ingest_raw(
         write_table(rows, warehouse.raw, "overwrite", LINEAGE)
     except Exception:
         errors.update(_load_months_one_by_one(spark, files, warehouse, target, readable, first=True))
-    counts = _month_counts(spark, warehouse.raw)
+    counts = refresh_pickup_index(spark, warehouse)
     report = _report(spark, months, counts, errors, files)
-    refresh_pickup_index(spark, warehouse)
     _write_manifest(spark, warehouse, report, mode="overwrite")
     return report
 
@@ -198,8 +202,7 @@ def resume_ingest(
             write_table(conformed_rows(subset.restrict(readable), target), warehouse.raw, "append", LINEAGE)
         except Exception:
             errors.update(_load_months_one_by_one(spark, subset, warehouse, target, readable, first=False))
-    report = _report(spark, todo, _month_counts(spark, warehouse.raw), errors, subset)
-    refresh_pickup_index(spark, warehouse)
+    report = _report(spark, todo, refresh_pickup_index(spark, warehouse), errors, subset)
     _write_manifest(spark, warehouse, report)
     append_load_log(spark, report, warehouse.load_log)
     return report
