@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.model import DEFAULT_PERIOD, FACT_PERIOD
-from tripmart.operators import checks, reports, star
+from tripmart.operators import approx, checks, conform, reports, star
 from tripmart.operators.conform import conformed_rows
 from tripmart.operators.quality import apply_quality_rules
+from tripmart.operators.sizing import broadcast_if_small
 from tripmart.plans.model import model_from_tables
-from tripmart.sources.tables import ZONES, read_table, trip_files
+from tripmart.sources.tables import LOAD_LOG, ZONES, read_table, trip_files
 
 
 def raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,8 +105,6 @@ def insert_missing_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def resolve_trip_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = model_from_tables(spark, tables_dir)
-    from tripmart.operators.sizing import broadcast_if_small
-
     locations = broadcast_if_small(m.enriched_locations())
     fact = m.fact.select("pickup_datetime", "dropoff_datetime", "total_amount", "pickup_location_id", "dropoff_location_id")
     out = star.join_location_roles(fact, locations)
@@ -229,22 +228,16 @@ def monthly_orphan_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_zones_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tripmart.operators.approx import approx_distinct_zones_monthly as estimate
-
-    return estimate(raw_rows(spark, tables_dir))
+    return approx.approx_distinct_zones_monthly(raw_rows(spark, tables_dir))
 
 
 def approx_fare_quantiles_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tripmart.operators.approx import approx_fare_quantiles_monthly as estimate
-
     m = model_from_tables(spark, tables_dir)
-    return estimate(m.fact, m.dim_fecha)
+    return approx.approx_fare_quantiles_monthly(m.fact, m.dim_fecha)
 
 
 def approx_top_pickup_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tripmart.operators.approx import heavy_pickup_zones
-
-    return heavy_pickup_zones(raw_rows(spark, tables_dir), 0.05)
+    return approx.heavy_pickup_zones(raw_rows(spark, tables_dir), 0.05)
 
 
 # Model constraints
@@ -295,9 +288,7 @@ def check_model_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each monthly file's columns compared with the first month's layout."""
-    from tripmart.operators.conform import schema_drift_report as drift
-
-    return drift(trip_files(spark, tables_dir, DEFAULT_PERIOD))
+    return conform.schema_drift_report(trip_files(spark, tables_dir, DEFAULT_PERIOD))
 
 
 def service_zone_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -308,6 +299,4 @@ def service_zone_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFr
 
 def load_log_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The audit log's runs per month, flagging months whose loaded row count changed."""
-    from tripmart.sources.tables import LOAD_LOG
-
     return reports.load_log_history(read_table(spark, tables_dir, LOAD_LOG))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripmart.model import FILE_TEMPLATE, LINEAGE
+from tripmart.model import FILE_TEMPLATE, LINEAGE, Period
 from tripmart.operators.conform import conformed_rows
 from tripmart.sources.layers import overwrite_partitions, write_table
 from tripmart.sources.monthly import MonthlyFiles, SourcePart, first_line
@@ -54,9 +54,7 @@ def ingest_batch(
         write_table(spark.createDataFrame(report, REPORT_SCHEMA), report_path, mode="append")
 
 
-def _period_of(y: int, m: int):
-    from tripmart.model import Period
-
+def _period_of(y: int, m: int) -> Period:
     return Period((y, m), (y, m))
 
 
