@@ -43,13 +43,10 @@ def _cents_sql(ref: str) -> str:
 
     The 15-digit reading is the value printed with 15 significant digits
     (half up on its decimal digits); that text is then rounded to cents.
-    Magnitudes of 10^6 and more (never storable) give a rough value or NULL.
+    Magnitudes too large for decimal(18,2) give NULL.
     """
     reading = f"try_cast(format_string('%.14e', {ref}) AS decimal(38,18))"
-    return (
-        f"CASE WHEN abs({ref}) >= 1000000D THEN try_cast(round({ref}, 2) AS decimal(18,2)) "
-        f"ELSE cast(round({reading}, 2) AS decimal(18,2)) END"
-    )
+    return f"try_cast(round({reading}, 2) AS decimal(18,2))"
 
 
 def sql_ref(name: str) -> str:
@@ -62,16 +59,16 @@ def round_money_sql(ref: str) -> str:
 
     Fast path: when the value lies at least 10^-6 cent away from a half cent
     (nearly every amount), the nearest cent of ``x * 100`` is the answer,
-    because the 15-digit reading moves the value by far less than that.  Values
-    near a half cent take the exact 15-significant-digit path.
+    because the 15-digit reading moves the value by far less than that; the
+    cent count divided by 100 prints as exactly that decimal.  Values near a
+    half cent take the exact 15-significant-digit path.  Both paths are kept
+    short: ten of these share one generated method, which the JVM compiles
+    only while it stays small.
     """
     scaled = f"({ref} * 100D)"
     clear_of_tie = f"abs(abs({scaled} - floor({scaled})) - 0.5D) >= 0.000001D"
-    fast = f"cast(cast(cast(rint({scaled}) AS bigint) AS decimal(18,0)) * 0.01BD AS decimal(18,2))"
-    return (
-        f"CASE WHEN abs({ref}) < 1000000D AND {clear_of_tie} THEN {fast} "
-        f"ELSE cast({_cents_sql(ref)} AS decimal(18,2)) END"
-    )
+    fast = f"cast(rint({scaled}) / 100D AS decimal(18,2))"
+    return f"CASE WHEN abs({ref}) < 1000000D AND {clear_of_tie} THEN {fast} ELSE {_cents_sql(ref)} END"
 
 
 def round_money(name: str) -> Column:

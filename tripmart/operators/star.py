@@ -103,15 +103,25 @@ def build_dim_fecha(raw: DataFrame, period: Period = DEFAULT_PERIOD, midnight_en
     return number_rows(dates, "fecha_id", [F.col("fecha")]).select(*DATE_COLUMNS)
 
 
+# Money columns rounded before the date join; the rest are rounded after it.  Splitting
+# them across two operators keeps each operator's generated method small enough for
+# the JVM to compile (very large methods run interpreted and several times slower).
+_ROUNDED_BEFORE_JOIN = (DISTANCE, FARE, TOTAL, "extra", "mta_tax")
+
+
 def fact_staging(kept: DataFrame, dim_fecha: DataFrame) -> DataFrame:
-    """Kept raw trips as fact rows before the range check: wide decimals plus `periodo` and `_fits`.
+    """Kept raw trips as fact rows before the range check: cents decimals plus `periodo` and `_fits`.
 
     `dim_fecha` has at most one row per day of the period, so it is broadcast.
     """
+    money_cols = (DISTANCE, FARE, TOTAL, *OPTIONAL_CHARGES)
+    early = kept.select("*", *[F.expr(round_money_sql(sql_ref(c))).alias(f"__cents_{c}") for c in _ROUNDED_BEFORE_JOIN])
     dates = F.broadcast(dim_fecha.select("fecha_id", "fecha"))
-    joined = kept.join(dates, F.col(PICKUP).cast("date") == F.col("fecha"), "inner")
-    money_sql = {m: round_money_sql(sql_ref(m)) for m in (DISTANCE, FARE, TOTAL, *OPTIONAL_CHARGES)}
-    money = {m: F.expr(t) for m, t in money_sql.items()}
+    joined = early.join(dates, F.col(PICKUP).cast("date") == F.col("fecha"), "inner")
+    money = {
+        c: F.col(f"__cents_{c}") if c in _ROUNDED_BEFORE_JOIN else F.expr(round_money_sql(sql_ref(c)))
+        for c in money_cols
+    }
     duration = duration_minutes(F.col(PICKUP), F.col(DROPOFF))
     measures = {
         "trip_distance": money[DISTANCE],
@@ -120,7 +130,7 @@ def fact_staging(kept: DataFrame, dim_fecha: DataFrame) -> DataFrame:
         "total_amount": money[TOTAL],
         "duracion_minutos": duration,
     }
-    all_fit = F.expr(" AND ".join(fits_decimal_8_2_sql(sql_ref(m)) for m in money_sql))
+    all_fit = F.expr(" AND ".join(fits_decimal_8_2_sql(sql_ref(m)) for m in money_cols))
     return joined.select(
         F.col("fecha_id").cast("int").alias("fecha_id"),
         F.coalesce(round_code(F.col(VENDOR)), F.lit(0)).alias("vendor_id"),
