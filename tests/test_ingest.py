@@ -113,3 +113,45 @@ def test_resume_after_partial_month_equals_full_load(spark, drifted, tmp_path):
     again = ingest.resume_ingest(spark, files, stopped, target)
     assert again.count() == 0 or again.where(~F.col("estado").startswith("ERROR")).count() == 0
     assert sorted((tuple(r) for r in spark.read.parquet(stopped.raw).collect()), key=repr) == full
+
+
+def test_nanosecond_timestamps_fail_only_their_month(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    template = str(tmp_path) + "/trips_{year:04d}-{month:02d}.parquet"
+    good = spark.createDataFrame([(1, T(2023, 1, 5, 10))], "VendorID long, tpep_pickup_datetime timestamp_ntz")
+    good.coalesce(1).write.parquet(template.format(year=2023, month=1))
+    nanos = pa.table({
+        "VendorID": pa.array([1], pa.int64()),
+        "tpep_pickup_datetime": pa.array([T(2023, 2, 5, 10)], pa.timestamp("ns")),
+    })
+    pq.write_table(nanos, template.format(year=2023, month=2), coerce_timestamps=None)
+    files = from_directory(spark, template, Period((2023, 1), (2023, 2)))
+    wh = Warehouse(str(tmp_path / "wh"))
+    report = {(r["anio"], r["mes"]): r for r in ingest.ingest_raw(spark, files, wh).collect()}
+    assert report[(2023, 1)]["estado"] == "OK" and report[(2023, 1)]["filas"] == 1
+    assert report[(2023, 2)]["estado"].startswith("ERROR: ") and report[(2023, 2)]["filas"] == 0
+
+
+def test_failed_bulk_write_falls_back_to_one_month_at_a_time(spark, drifted, tmp_path, monkeypatch):
+    files, wh, report = drifted
+    real_write = ingest.write_table
+    calls = {"n": 0}
+
+    def failing_once(df, path, mode="overwrite", partition_by=()):
+        calls["n"] += 1
+        if calls["n"] == 1:
+            raise RuntimeError("executor lost during the bulk write")  # made up for the test
+        return real_write(df, path, mode, partition_by)
+
+    monkeypatch.setattr(ingest, "write_table", failing_once)
+    target = spark.read.parquet(wh.raw).schema
+    again = Warehouse(str(tmp_path))
+    redo = {(r["anio"], r["mes"]): r for r in ingest.ingest_raw(spark, files, again, target).collect()}
+    assert {k: (r["filas"], r["estado"][:5]) for k, r in redo.items()} == {
+        k: (r["filas"], r["estado"][:5]) for k, r in report.items()
+    }
+    assert sorted(map(tuple, spark.read.parquet(again.raw).collect()), key=repr) == sorted(
+        map(tuple, spark.read.parquet(wh.raw).collect()), key=repr
+    )
