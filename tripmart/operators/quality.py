@@ -12,7 +12,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions import duration_micros
 from tripmart.functions.columns import MICROS_PER_MINUTE
 from tripmart.model import (
     DEFAULT_PERIOD,
@@ -28,23 +27,24 @@ from tripmart.model import (
 )
 
 
-def _passes(c: Column) -> Column:
-    return F.coalesce(c, F.lit(False))
+def rule_sql() -> dict[str, str]:
+    """Named quality rules as SQL text, each true when the row passes (never NULL)."""
+    micros = f"timestampdiff(MICROSECOND, `{PICKUP}`, `{DROPOFF}`)"
+    lo, hi = 1 * MICROS_PER_MINUTE, 300 * MICROS_PER_MINUTE
+    return {
+        "dropoff_after_pickup": f"coalesce(`{DROPOFF}` > `{PICKUP}`, false)",
+        "duration_1_300": f"coalesce({micros} BETWEEN {lo} AND {hi}, false)",
+        "distance_0_1_200": f"coalesce(`{DISTANCE}` BETWEEN 0.1D AND 200.0D, false)",
+        "fare_1_1000": f"coalesce(`{FARE}` BETWEEN 1.0D AND 1000.0D, false)",
+        "total_positive": f"coalesce(`{TOTAL}` > 0D, false)",
+        "passengers_1_8": f"coalesce(`{PASSENGERS}` BETWEEN 1.0D AND 8.0D, false)",
+        "locations_present": f"(`{PU_LOCATION}` IS NOT NULL AND `{DO_LOCATION}` IS NOT NULL)",
+    }
 
 
 def rule_columns() -> dict[str, Column]:
     """Named quality rules, each True when the row passes (never NULL)."""
-    pu, do = F.col(PICKUP), F.col(DROPOFF)
-    micros = duration_micros(pu, do)
-    return {
-        "dropoff_after_pickup": _passes(do > pu),
-        "duration_1_300": _passes(micros.between(1 * MICROS_PER_MINUTE, 300 * MICROS_PER_MINUTE)),
-        "distance_0_1_200": _passes(F.col(DISTANCE).between(0.1, 200.0)),
-        "fare_1_1000": _passes(F.col(FARE).between(1.0, 1000.0)),
-        "total_positive": _passes(F.col(TOTAL) > 0),
-        "passengers_1_8": _passes(F.col(PASSENGERS).between(1.0, 8.0)),
-        "locations_present": F.col(PU_LOCATION).isNotNull() & F.col(DO_LOCATION).isNotNull(),
-    }
+    return {name: F.expr(text) for name, text in rule_sql().items()}
 
 
 # Rule names in reporting order (the keys of rule_columns()).
@@ -60,11 +60,8 @@ RULE_NAMES = (
 
 
 def passes_all() -> Column:
-    """True when a row passes every quality rule."""
-    out = None
-    for c in rule_columns().values():
-        out = c if out is None else out & c
-    return out
+    """True when a row passes every quality rule (one SQL expression)."""
+    return F.expr(" AND ".join(f"({text})" for text in rule_sql().values()))
 
 
 def ts_between(c: Column, lo: dt.datetime, hi: dt.datetime, inclusive_end: bool = False) -> Column:

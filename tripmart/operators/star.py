@@ -152,31 +152,37 @@ def overflowing_periods(staging: DataFrame) -> DataFrame:
     return staging.where(~F.col("_fits")).select(FACT_PERIOD).distinct()
 
 
-def trip_keys(pickup: Column) -> Column:
-    """Unique trip keys without a shuffle: pickup month, task partition and row within the task.
+def trip_keys_sql(pickup: str) -> str:
+    """SQL: unique trip keys without a shuffle: pickup month, task partition and row within the task.
 
     Keys of different months never collide, so a month can be reloaded alone
-    without touching the keys of other months.
+    without touching the keys of other months.  A task with more rows, or a
+    load with more tasks, than the layout holds fails instead of repeating keys.
     """
-    month_index = (F.year(pickup) * 12 + F.month(pickup) - 1 - _EPOCH_MONTH).cast("bigint")
-    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    part = F.spark_partition_id().cast("bigint")
-    key = F.shiftleft(month_index, _MONTH_SHIFT).bitwiseOR(F.shiftleft(part, _ROW_BITS)).bitwiseOR(row)
-    out_of_range = (
-        (row >= F.lit(1 << _ROW_BITS)) | (part >= F.lit(1 << _PARTITION_BITS))
-        | (month_index < 0) | (month_index >= F.lit(1 << (63 - _MONTH_SHIFT)))
+    month = f"(CAST(year({pickup}) * 12 + month({pickup}) - 1 - {_EPOCH_MONTH} AS BIGINT))"
+    row = f"(monotonically_increasing_id() & {(1 << 33) - 1})"
+    part = "CAST(spark_partition_id() AS BIGINT)"
+    key = f"(shiftleft({month}, {_MONTH_SHIFT}) | shiftleft({part}, {_ROW_BITS}) | {row})"
+    bad = (
+        f"{row} >= {1 << _ROW_BITS} OR {part} >= {1 << _PARTITION_BITS} "
+        f"OR {month} < 0 OR {month} >= {1 << (63 - _MONTH_SHIFT)}"
     )
-    return F.when(out_of_range, F.raise_error(F.lit("trip key out of range: too many rows per task or tasks"))).otherwise(key)
+    return f"CASE WHEN {bad} THEN raise_error('trip key out of range: too many rows per task or tasks') ELSE {key} END"
+
+
+def trip_keys(pickup: str) -> Column:
+    """Column of :func:`trip_keys_sql` for a pickup column name."""
+    return F.expr(trip_keys_sql(sql_ref(pickup)))
 
 
 def finish_fact(staging: DataFrame, keep_period: bool = True) -> DataFrame:
     """Fact rows in table order: keys assigned, measures as decimal(8,2)."""
-    cols = [trip_keys(F.col("pickup_datetime")).alias("viaje_id")]
+    cols = [f"{trip_keys_sql('pickup_datetime')} AS viaje_id"]
     for c in FACT_COLUMNS[1:]:
-        cols.append(F.col(c).cast("decimal(8,2)").alias(c) if c in FACT_MEASURES else F.col(c))
+        cols.append(f"CAST({c} AS decimal(8,2)) AS {c}" if c in FACT_MEASURES else c)
     if keep_period:
-        cols.append(F.col(FACT_PERIOD))
-    return staging.select(*cols)
+        cols.append(FACT_PERIOD)
+    return staging.selectExpr(*cols)
 
 
 def build_fact(

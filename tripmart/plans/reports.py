@@ -246,7 +246,7 @@ def approx_top_pickup_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
 def check_model_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Violations of key, unique, not-null, foreign-key and range constraints before the model is written."""
     m = model_from_tables(spark, tables_dir)
-    keyed = m.staging.select("*", star.trip_keys(F.col("pickup_datetime")).alias("viaje_id"))
+    keyed = m.staging.select("*", star.trip_keys("pickup_datetime").alias("viaje_id"))
     locations = m.locations_checked()
     members = {
         "fk_fecha": (m.dim_fecha, "fecha_id"),
