@@ -28,8 +28,11 @@ def ingest_batch(
 ) -> None:
     """Load the monthly files that arrived in one micro-batch.
 
-    Each month replaces its raw partition (so a replayed batch changes
-    nothing); a file that fails is reported and skipped.
+    Every readable month of the batch is conformed and written in one job that
+    replaces those months' raw partitions, so a replayed batch changes
+    nothing.  A file that cannot be opened is reported and skipped; if the
+    write itself fails, months are written one job each so that one bad file
+    cannot stop the others.
     """
     by_month: dict[tuple[int, int], list[str]] = {}
     report = []
@@ -39,21 +42,49 @@ def ingest_batch(
             report.append((p, None, None, 0, "ERROR: file name names no month", batch_id))
         else:
             by_month.setdefault(ym, []).append(p)
+    parts: dict[tuple[int, int], SourcePart] = {}
     for (y, m), month_paths in sorted(by_month.items()):
-        name = FILE_TEMPLATE.format(year=y, month=m)
         try:
             frame = spark.read.parquet(*month_paths)
-            files = MonthlyFiles([SourcePart(frame, F.lit(name), ((y, m),))], _period_of(y, m))
-            rows = conformed_rows(files, target)
-            overwrite_partitions(rows, raw_path, LINEAGE)
-            count = spark.read.parquet(raw_path).where((F.col(LINEAGE[0]) == y) & (F.col(LINEAGE[1]) == m)).count()
-            report += [(p, y, m, count, "OK", batch_id) for p in month_paths]
+            frame.schema  # reading the footers here makes a bad file fail now
+            parts[(y, m)] = SourcePart(frame, F.lit(FILE_TEMPLATE.format(year=y, month=m)), ((y, m),))
         except Exception as exc:
             report += [(p, y, m, 0, f"ERROR: {first_line(exc)}", batch_id) for p in month_paths]
+    errors: dict[tuple[int, int], str] = {}
+    if parts:
+        months = sorted(parts)
+        files = MonthlyFiles([parts[k] for k in months], Period(months[0], months[-1]))
+        try:
+            overwrite_partitions(conformed_rows(files, target), raw_path, LINEAGE)
+        except Exception:
+            for ym in months:
+                one = MonthlyFiles([parts[ym]], _period_of(*ym))
+                try:
+                    overwrite_partitions(conformed_rows(one, target), raw_path, LINEAGE)
+                except Exception as exc:
+                    errors[ym] = first_line(exc)
+        counts = _partition_counts(spark, raw_path, months)
+        for ym in months:
+            for p in by_month[ym]:
+                if ym in errors:
+                    report.append((p, ym[0], ym[1], 0, f"ERROR: {errors[ym]}", batch_id))
+                else:
+                    report.append((p, ym[0], ym[1], counts.get(ym, 0), "OK", batch_id))
     if report:
         write_table(spark.createDataFrame(report, REPORT_SCHEMA), report_path, mode="append")
 
 
+def _partition_counts(spark: SparkSession, raw_path: str, months: list[tuple[int, int]]) -> dict[tuple[int, int], int]:
+    """Rows now in the given file-month partitions (partition values and row counts only)."""
+    raw = spark.read.parquet(raw_path)
+    cond = None
+    for y, m in months:
+        one = (F.col(LINEAGE[0]) == y) & (F.col(LINEAGE[1]) == m)
+        cond = one if cond is None else cond | one
+    rows = raw.where(cond).groupBy(*LINEAGE).count().collect()
+    return {(r[LINEAGE[0]], r[LINEAGE[1]]): r["count"] for r in rows}
+
+
 def _period_of(y: int, m: int) -> Period:
     return Period((y, m), (y, m))
 
