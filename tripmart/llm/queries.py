@@ -16,8 +16,12 @@ from tripmart.llm.licenses import scan_licenses
 from tripmart.llm.mixing import mix_sources
 from tripmart.llm.packing import pack_documents
 from tripmart.llm.sampling import held_out
+from tripmart.llm.toxicity import fit_toxicity, tag_toxicity
 from tripmart.llm.url_rules import DEFAULT_RULES, judge_urls, site_rule
 
+#: Documents with at least this toxicity count as toxic.
+TOXIC = 0.3
+
 SITE_RULES = (
     site_rule("com", "/", "allow"), site_rule("example.com", "/en/", "block"), site_rule("www.example.com", "/en/", "allow"),
     site_rule("net", "/es/", "block"), site_rule("net", "/fr/", "block"),
@@ -53,3 +57,13 @@ def packed_documents(spark: SparkSession, tables_dir: str, tokenizer: str | None
     """All documents cut and packed into sequences of 4,096 tokens."""
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return pack_documents(table(spark, tables_dir, "documents"), tokenizer, end_id=2, with_ids=False)
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of each document, learnt from the labelled documents that are not held out."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = table(spark, tables_dir, "labels").select("doc_id", "toxic")
+    model = fit_toxicity(docs.where(~held_out(F.col("doc_id"))).join(labels, "doc_id"))
+    return tag_toxicity(docs, model, keep=["doc_id"]).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= TOXIC).cast("int").alias("predicted"), "spans")
