@@ -14,14 +14,19 @@ from tripmart.llm.frames import table
 from tripmart.llm.language import fit_languages, identify_languages
 from tripmart.llm.licenses import scan_licenses
 from tripmart.llm.mixing import mix_sources
+from tripmart.llm.neighbours import nearest
 from tripmart.llm.packing import pack_documents
 from tripmart.llm.sampling import held_out
+from tripmart.llm.topk import top_k
 from tripmart.llm.toxicity import fit_toxicity, tag_toxicity
 from tripmart.llm.url_rules import DEFAULT_RULES, judge_urls, site_rule
 
 #: Documents with at least this toxicity count as toxic.
 TOXIC = 0.3
 
+#: How much a neighbour search relaxes the triangle inequality; keeps recall above 0.95 here.
+NEIGHBOUR_FACTOR = 2.0
+
 SITE_RULES = (
     site_rule("com", "/", "allow"), site_rule("example.com", "/en/", "block"), site_rule("www.example.com", "/en/", "allow"),
     site_rule("net", "/es/", "block"), site_rule("net", "/fr/", "block"),
@@ -67,3 +72,13 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tag_toxicity(docs, model, keep=["doc_id"]).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= TOXIC).cast("int").alias("predicted"), "spans")
+
+
+def highest_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five vectors with the highest integer inner product for every fiftieth vector."""
+    return top_k(table(spark, tables_dir, "embeddings"), "id % 50 = 0")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors by cosine for every fiftieth vector."""
+    return nearest(table(spark, tables_dir, "embeddings"), "id % 50 = 0", factor=NEIGHBOUR_FACTOR)
