@@ -14,6 +14,7 @@ from tripmart.llm.frames import table
 from tripmart.llm.language import fit_languages, identify_languages
 from tripmart.llm.licenses import scan_licenses
 from tripmart.llm.mixing import mix_sources
+from tripmart.llm.neardup import group_near_duplicates
 from tripmart.llm.neighbours import nearest
 from tripmart.llm.packing import pack_documents
 from tripmart.llm.sampling import held_out
@@ -82,3 +83,9 @@ def highest_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest vectors by cosine for every fiftieth vector."""
     return nearest(table(spark, tables_dir, "embeddings"), "id % 50 = 0", factor=NEIGHBOUR_FACTOR)
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their four-word shingles, with one kept of each."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return group_near_duplicates(docs, size=4).select("doc_id", "n_shingles", "component_id", "kept")
