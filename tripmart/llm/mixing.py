@@ -103,7 +103,7 @@ def mix_sources(
     )
     docs = docs.drop("pass", "block_order")
     of, whole, last, here = fresh(docs, "mix_of", "mix_whole", "mix_last", "mix_block")
-    plan = cuts.select(F.col("source").alias(of), F.col("whole").alias(whole), F.col("last").alias(last))
+    plan = written(cuts.select(F.col("source").alias(of), F.col("whole").alias(whole), F.col("last").alias(last)), "mixing")
     joined = docs.withColumn(here, block).join(plan, F.col(f"`{source}`").eqNullSafe(F.col(of)))
     more = F.coalesce(order(F.col(here), F.col(whole)) <= F.col(last), F.lit(False)).cast("long")
     passes = F.col(whole) + more

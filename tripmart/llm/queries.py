@@ -17,6 +17,7 @@ from tripmart.llm.mixing import mix_sources
 from tripmart.llm.neardup import group_near_duplicates
 from tripmart.llm.neighbours import nearest
 from tripmart.llm.packing import pack_documents
+from tripmart.llm.passages import remove_repeats
 from tripmart.llm.sampling import held_out
 from tripmart.llm.topk import top_k
 from tripmart.llm.toxicity import fit_toxicity, tag_toxicity
@@ -89,3 +90,9 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their four-word shingles, with one kept of each."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     return group_near_duplicates(docs, size=4).select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats an earlier passage of 100 bytes or more, and a digest of the rest."""
+    found = remove_repeats(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), "kept_sha256")
