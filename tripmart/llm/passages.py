@@ -24,6 +24,8 @@ from tripmart.llm.words import slices, spread
 
 LENGTH, ANCHOR = 100, 24
 INDEX_BYTES = 1_000_000
+#: Hashing takes about a hundred times the memory of the text it works on.
+SLICE_BYTES = 2_000_000
 BASE = 0x9E3779B97F4A7C15
 PLACE = ["id_missing", "id", "row"]
 
@@ -105,7 +107,7 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 found = anchored_passages(*joined_bytes(part.column("text")))
                 if found:
                     found = settled(found, np.argsort(pc.sort_indices(part, [(c, "ascending") for c in PLACE]).to_numpy()))
