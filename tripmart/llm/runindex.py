@@ -13,15 +13,15 @@ DEPTH = 256
 
 
 def suffix_order(text: np.ndarray) -> np.ndarray:
-    """Positions sorted by the ``DEPTH`` bytes that follow, ties by position."""
+    """Positions sorted by all the bytes that follow."""
     size = len(text)
-    padded = np.r_[text, np.zeros(DEPTH, np.uint8)]
+    padded = np.r_[text, np.zeros(8, np.uint8)]
     packed = np.zeros(size, np.uint64)
     for i in range(8):
         packed = packed << np.uint64(8) | padded[i:size + i].astype(np.uint64)
     rank = np.unique(packed, return_inverse=True)[1].astype(np.int64)
     width = 8
-    while width < DEPTH and rank.max(initial=0) + 1 < size:
+    while width < size and rank.max(initial=0) + 1 < size:
         later = np.zeros(size, np.int64)
         later[:max(size - width, 0)] = rank[width:] + 1
         rank = np.unique(rank * (size + 1) + later, return_inverse=True)[1]
