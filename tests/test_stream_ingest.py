@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tripmart.model import Period
 from tripmart.operators.conform import conformed_rows, target_schema
 from tripmart.sources.tables import trip_files
-from tripmart.streaming.raw_ingest import run_raw_ingest
+from tripmart.streaming.raw_ingest import ingest_batch, run_raw_ingest
 
 
 def test_stream_equals_batch_with_restarts(spark, tiny, tmp_path):
@@ -34,3 +34,24 @@ def test_stream_equals_batch_with_restarts(spark, tiny, tmp_path):
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
     states = {(r["mes"], r["estado"][:5]) for r in spark.read.parquet(report).collect()}
     assert (2, "ERROR") in states and (1, "OK") in states and (3, "OK") in states
+
+
+def test_month_in_several_files_and_batches(spark, tiny, tmp_path):
+    landing, raw, report, ckpt = (str(tmp_path / n) for n in ("landing", "raw", "report", "ckpt"))
+    trips = spark.read.parquet(os.path.join(tiny, "taxi_trips.parquet"))
+    month = trips.where(F.col("source_file") == "trips_2023-03.parquet").drop("source_file")
+    target = target_schema(trip_files(spark, tiny))
+    name = f"{landing}/delivery_2023-03.parquet"
+    month.repartition(4).write.parquet(name)
+    run_raw_ingest(spark, landing, target, raw, report, ckpt, files_per_batch=2)
+    month.limit(5).coalesce(1).write.mode("append").parquet(name)
+    run_raw_ingest(spark, landing, target, raw, report, ckpt, files_per_batch=2)
+    states = spark.read.parquet(report)
+    assert states.count() == 5 and states.where("estado = 'OK'").count() == 5
+    assert spark.read.parquet(raw).count() == month.count() + 5
+
+    last = states.agg(F.max("lote")).first()[0]
+    replayed = [r["archivo"] for r in states.where(F.col("lote") == last).collect()]
+    ingest_batch(spark, replayed, target, raw, report, last)
+    assert spark.read.parquet(report).count() == 5
+    assert spark.read.parquet(raw).count() == month.count() + 5

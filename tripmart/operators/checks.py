@@ -130,9 +130,10 @@ def duplicate_row_report(raw: DataFrame) -> DataFrame:
 def drop_duplicate_rows(raw: DataFrame) -> DataFrame:
     """One row per distinct combination of source columns; the earliest file's lineage is kept."""
     cols = source_columns(raw)
-    first = F.min(F.struct(F.col(FILE_YEAR), F.col(FILE_MONTH))).alias("__first")
+    # One number instead of a pair lets Spark aggregate by hashing.
+    first = F.min(F.col(FILE_YEAR) * 100 + F.col(FILE_MONTH)).alias("__first")
     out = raw.groupBy(*cols).agg(first)
-    return out.select(*cols, F.col(f"__first.{FILE_YEAR}").alias(FILE_YEAR), F.col(f"__first.{FILE_MONTH}").alias(FILE_MONTH))
+    return out.select(*cols, F.floor(F.col("__first") / 100).cast("int").alias(FILE_YEAR), (F.col("__first") % 100).cast("int").alias(FILE_MONTH))
 
 
 def late_filed_trips(raw: DataFrame) -> DataFrame:

@@ -68,8 +68,11 @@ def upper_median(df: DataFrame, name: str, accuracy: int = APPROX_ACCURACY) -> o
 
 
 def approx_upper_median(df: DataFrame, names: Sequence[str], accuracy: int = 10_000) -> dict[str, object]:
-    """Approximate medians of several columns in one pass (rank error at most 1/accuracy of the count)."""
-    aggs = [F.percentile_approx(present(df, n), 0.5, accuracy).alias(f"m{i}") for i, n in enumerate(names)]
+    """Approximate upper medians of several columns in one pass (rank error at most 1/accuracy of the count).
+
+    The percentile takes the lower of two middle values; on negated values that is the upper one.
+    """
+    aggs = [(-F.percentile_approx(-present(df, n), 0.5, accuracy)).alias(f"m{i}") for i, n in enumerate(names)]
     aggs += [F.count(present(df, n)).alias(f"c{i}") for i, n in enumerate(names)]
     row = df.agg(*aggs).first()
     out = {}

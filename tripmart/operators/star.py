@@ -33,10 +33,10 @@ from tripmart.model import (
 )
 from tripmart.operators.quality import filter_date_range, in_period, passes_all
 
-# Bit layout of trip keys: month index since 1970-01 (11 bits) | task partition (24 bits)
-# | row within the task (28 bits).
-_ROW_BITS = 28
-_PARTITION_BITS = 24
+# Bit layout of trip keys: month index since 1970-01 (11 bits) | task partition (20 bits)
+# | row within the task (32 bits): a million tasks of four billion rows each.
+_ROW_BITS = 32
+_PARTITION_BITS = 20
 _MONTH_SHIFT = _ROW_BITS + _PARTITION_BITS
 _EPOCH_MONTH = 1970 * 12
 

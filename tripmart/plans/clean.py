@@ -34,7 +34,6 @@ from tripmart.operators import reports, star
 from tripmart.operators.star import day_stats, dim_fecha_from_stats
 from tripmart.operators.checks import table_counts
 from tripmart.operators.quality import filter_date_range, in_period, passes_all
-from tripmart.operators.sizing import spread
 from tripmart.plans.ingest import raw_holding
 from tripmart.sources.layers import (
     Warehouse,
@@ -139,9 +138,9 @@ def build_clean(
     write_table(dim_fecha_from_stats(stats, period, midnight_end), warehouse.clean("dim_fecha"))
     dim_fecha = spark.read.parquet(warehouse.clean("dim_fecha"))
     figures = month_figures(stats, dim_fecha)
-    kept = spread(raw.where(in_period(period) & passes_all()), F.year(PICKUP), F.month(PICKUP))
+    kept = raw.where(in_period(period) & passes_all())
     fact = star.build_fact(kept, dim_fecha, failed_periods=figures.failing, keep_period=True)
-    write_table(fact, warehouse.fact, "overwrite", (FACT_PERIOD,))
+    write_table(fact.hint("rebalance", FACT_PERIOD), warehouse.fact, "overwrite", (FACT_PERIOD,))
     errors = {p: _overflow_message(p) for p in figures.failing}
     retention = retention_rows(spark, period.labels(), figures, _fact_counts(spark, warehouse.fact), errors)
     dims = {name: spark.read.parquet(warehouse.clean(name)) for name in (*CODE_DIMENSIONS, "dim_location", "dim_fecha")}
@@ -251,7 +250,7 @@ def enrich_dim_location(spark: SparkSession, warehouse: Warehouse, zones: DataFr
 
 
 def rebuild_fact_months(
-    spark: SparkSession, warehouse: Warehouse, labels: list[str], period: Period = DEFAULT_PERIOD
+    spark: SparkSession, warehouse: Warehouse, labels: list[str], period: Period = DEFAULT_PERIOD, midnight_end: bool = False
 ) -> DataFrame:
     """Load the given pickup months of the fact again, replacing only their partitions.
 
@@ -260,7 +259,7 @@ def rebuild_fact_months(
     the retention rows of those months.
     """
     raw = spark.read.parquet(warehouse.raw)
-    dims = ensure_dimensions(spark, warehouse, raw, period)
+    dims = ensure_dimensions(spark, warehouse, raw, period, midnight_end)
     dim_fecha = dims["dim_fecha"]
     holding = raw_holding(spark, warehouse, labels)
     months = [tuple(int(x) for x in p.split("-")) for p in labels]

@@ -20,7 +20,6 @@ from tripmart.functions import period_label
 from tripmart.model import FILE_MONTH, FILE_YEAR, LINEAGE, PICKUP
 from tripmart.operators import checks
 from tripmart.operators.conform import conformed_rows, target_schema
-from tripmart.operators.sizing import spread
 from tripmart.operators.star import number_rows
 from tripmart.sources.layers import (
     Warehouse,
@@ -128,7 +127,7 @@ def ingest_raw(
     errors = dict(files.failures)
     readable = [m for m in months if m not in errors]
     try:
-        rows = spread(conformed_rows(files, target), *[F.col(c) for c in LINEAGE])
+        rows = conformed_rows(files, target).hint("rebalance", *LINEAGE)
         write_table(rows, warehouse.raw, "overwrite", LINEAGE)
     except Exception:
         errors.update(_load_months_one_by_one(spark, files, warehouse, target, readable, first=True))

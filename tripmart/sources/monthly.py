@@ -48,10 +48,14 @@ class MonthlyFiles:
 
     def in_period(self, part: SourcePart) -> DataFrame:
         """Rows of the part whose file belongs to the period (pushed down to the scan)."""
+        if part.months is not None:
+            return part.frame if set(part.months) <= set(self.period.months()) else part.frame.where(F.lit(False))
         return part.frame.where(part.file_name.isin(list(self.names)))
 
     def lineage(self, part: SourcePart) -> tuple[Column, Column]:
-        """File year and month of each row, from its file name (a literal lookup map)."""
+        """File year and month of each row: known for one-file parts, else looked up by file name."""
+        if part.months is not None and len(part.months) == 1:
+            return F.lit(part.months[0][0]), F.lit(part.months[0][1])
         names = self.names
 
         def lookup(pick: int) -> Column:

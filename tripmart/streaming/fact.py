@@ -12,9 +12,9 @@ from tripmart.sources.layers import overwrite_partitions, read_optional, write_t
 
 BATCH_COLUMN = "_lote"
 
-# Bit layout of streamed trip keys: micro-batch | task partition | row within the task.
-_ROW_BITS = 24
-_PARTITION_BITS = 12
+# Bit layout of streamed trip keys: micro-batch (21 bits) | task partition | row within the task.
+_ROW_BITS = 28
+_PARTITION_BITS = 14
 
 
 def batch_trip_keys(batch_id: int) -> F.Column:

@@ -10,42 +10,51 @@ from pyspark.sql.types import StructType
 
 from tripmart.model import FILE_TEMPLATE, LINEAGE, Period
 from tripmart.operators.conform import conformed_rows
-from tripmart.sources.layers import overwrite_partitions, write_table
+from tripmart.sources.layers import overwrite_partitions, read_optional
 from tripmart.sources.monthly import MonthlyFiles, SourcePart, first_line
 
-FILE_MONTH_PATTERN = re.compile(r"trips_(\d{4})-(\d{2})\.parquet")
+#: Year and month in a file or folder name such as ``trips_2024-06.parquet``.
+FILE_MONTH_PATTERN = r"(\d{4})-(\d{2})\.parquet"
 ARRIVAL_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 REPORT_SCHEMA = "archivo string, anio int, mes int, filas bigint, estado string, lote bigint"
 
 
-def _month_of(path: str) -> tuple[int, int] | None:
-    found = FILE_MONTH_PATTERN.findall(path)
+def _month_of(path: str, pattern: str) -> tuple[int, int] | None:
+    found = re.findall(pattern, path)
     return (int(found[-1][0]), int(found[-1][1])) if found else None
 
 
 def ingest_batch(
-    spark: SparkSession, paths: list[str], target: StructType, raw_path: str, report_path: str, batch_id: int
+    spark: SparkSession,
+    paths: list[str],
+    target: StructType,
+    raw_path: str,
+    report_path: str,
+    batch_id: int,
+    month_pattern: str = FILE_MONTH_PATTERN,
 ) -> None:
     """Load the monthly files that arrived in one micro-batch.
 
-    Every readable month of the batch is conformed and written in one job that
-    replaces those months' raw partitions, so a replayed batch changes
-    nothing.  A file that cannot be opened is reported and skipped; if the
+    A month may arrive as several files in several batches.  Each month of the
+    batch is therefore written whole, from the files reported in earlier batches
+    and the new ones, in one job that replaces the months' raw partitions; a
+    replayed batch changes nothing.  A file that cannot be opened is reported and skipped; if the
     write itself fails, months are written one job each so that one bad file
     cannot stop the others.
     """
     by_month: dict[tuple[int, int], list[str]] = {}
     report = []
     for p in paths:
-        ym = _month_of(p)
+        ym = _month_of(p, month_pattern)
         if ym is None:
             report.append((p, None, None, 0, "ERROR: file name names no month", batch_id))
         else:
             by_month.setdefault(ym, []).append(p)
+    earlier = _loaded_files(spark, report_path, batch_id, list(by_month))
     parts: dict[tuple[int, int], SourcePart] = {}
     for (y, m), month_paths in sorted(by_month.items()):
         try:
-            frame = spark.read.parquet(*month_paths)
+            frame = spark.read.parquet(*sorted({*month_paths, *earlier.get((y, m), [])}))
             frame.schema  # reading the footers here makes a bad file fail now
             parts[(y, m)] = SourcePart(frame, F.lit(FILE_TEMPLATE.format(year=y, month=m)), ((y, m),))
         except Exception as exc:
@@ -71,7 +80,20 @@ def ingest_batch(
                 else:
                     report.append((p, ym[0], ym[1], counts.get(ym, 0), "OK", batch_id))
     if report:
-        write_table(spark.createDataFrame(report, REPORT_SCHEMA), report_path, mode="append")
+        overwrite_partitions(spark.createDataFrame(report, REPORT_SCHEMA), report_path, ("lote",))
+
+
+def _loaded_files(
+    spark: SparkSession, report_path: str, batch_id: int, months: list[tuple[int, int]]
+) -> dict[tuple[int, int], list[str]]:
+    """Files of the given months that earlier batches loaded."""
+    report = read_optional(spark, report_path)
+    loaded: dict[tuple[int, int], list[str]] = {}
+    if report is not None and months:
+        wanted = F.struct("anio", "mes").isin([F.struct(F.lit(y), F.lit(m)) for y, m in months])
+        for r in report.where((F.col("lote") < batch_id) & (F.col("estado") == "OK") & wanted).collect():
+            loaded.setdefault((r["anio"], r["mes"]), []).append(r["archivo"])
+    return loaded
 
 
 def _partition_counts(spark: SparkSession, raw_path: str, months: list[tuple[int, int]]) -> dict[tuple[int, int], int]:
@@ -97,11 +119,13 @@ def run_raw_ingest(
     report_path: str,
     checkpoint: str,
     files_per_batch: int = 4,
+    month_pattern: str = FILE_MONTH_PATTERN,
 ) -> None:
     """Ingest every file that has landed so far, then stop (restartable from `checkpoint`).
 
     The stream watches file arrivals only (paths, not contents); each
     micro-batch of new files is loaded with the batch conform-and-write step.
+    `month_pattern` finds year and month in a file's path.
     """
     arrivals = (
         spark.readStream.format("binaryFile")
@@ -115,7 +139,7 @@ def run_raw_ingest(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         paths = [r["path"] for r in batch.collect()]
-        ingest_batch(spark, paths, target, raw_path, report_path, batch_id)
+        ingest_batch(spark, paths, target, raw_path, report_path, batch_id, month_pattern)
 
     query = arrivals.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     query.trigger(availableNow=True).start().awaitTermination()
