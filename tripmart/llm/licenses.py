@@ -19,6 +19,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.llm.frames import written
+
 SHINGLE, BANDS, CONTAINMENT = 5, 24, 0.8
 MASKS = [((i + 1) * 0x9E3779B97F4A7C15) % 2**63 for i in range(BANDS)]
 
@@ -75,7 +77,7 @@ def scan_licenses(
     ``word`` the position where the first such window starts.  Rows with the
     same id count as one document; null and empty texts hold no notice.  Only
     documents with a word that every match needs are cut into windows, and only
-    windows with a shingle of some notice are MinHashed; neither loses a match.
+    windows with a shingle of some notice are looked at; neither loses a match.
     """
     spark = docs.sparkSession
     cut = {name: template_words(body) for name, body in notices.items()}
@@ -97,13 +99,25 @@ def scan_licenses(
         .select("doc", F.filter(F.split("lowered", "[^a-z0-9]+"), lambda w: w != "").alias("words"))
         .select("doc", shingle_hashes(F.col("words")).alias("shingles"))
     )
-    windows = shingled.select("doc", "shingles", F.explode(F.array(*[F.lit(s) for s in sorted(set(spans.values()))])).alias("span"))
-    step = F.greatest(F.floor(F.col("span") / 4), F.lit(1)).cast("int")
-    windows = windows.select(
-        "doc", "span", "shingles", step.alias("step"),
-        F.explode(F.sequence(F.lit(0), F.greatest(F.size("shingles") - 1, F.lit(0)), step)).alias("word"),
-    ).select("doc", "span", "word", F.slice("shingles", F.col("word") + 1, F.col("span") + F.col("step") - (SHINGLE - 1)).alias("window"))
-    windows = windows.where(F.exists("window", lambda h: h.isin(wanted)))
+    # Written, because Spark would else move filters below and hash all shingles again for each one.
+    shingled = written(shingled, "licenses")
+    # Windows are cut only round shingles that some notice has, and before rows multiply.
+    known = F.filter(F.sequence(F.lit(0), F.size("shingles") - 1), lambda i: F.get("shingles", i).isin(wanted))
+    spanned = (
+        shingled.select("doc", "shingles", known.alias("known")).where(F.size("known") > 0)
+        .select("*", F.explode(F.array(*[F.lit(s) for s in sorted(set(spans.values()))])).alias("span"))
+        .withColumn("step", F.greatest(F.floor(F.col("span") / 4), F.lit(1)).cast("int"))
+        .withColumn("width", F.col("span") + F.col("step") - (SHINGLE - 1))
+    )
+    step, width = F.col("step"), F.col("width")
+    first = lambda at: (F.ceil(F.greatest(at - width + 1, F.lit(0)) / step) * step).cast("int")
+    starts = F.array_distinct(F.flatten(F.transform("known", lambda at: F.sequence(first(at), (F.floor(at / step) * step).cast("int"), step))))
+    windows = (
+        spanned.select("doc", "span", "shingles", "width", starts.alias("starts"))
+        .select("doc", "span", F.explode(F.transform("starts", lambda at: F.struct(
+            at.alias("word"), F.slice("shingles", at + 1, width).alias("window")))).alias("cut"))
+        .select("doc", "span", "cut.word", "cut.window")
+    )
     share = F.size(F.array_intersect("wanted", "window")) / F.size("wanted")
     return (
         windows.select("doc", "span", "word", "window", F.explode(band_keys(F.col("window"))).alias("key"))
