@@ -102,7 +102,7 @@ def merged(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.n
 
 
 def repeated_ranges(texts: DataFrame) -> DataFrame:
-    """Byte ranges (row, start, end) of distinct texts (id_missing, id, row, text) that occur earlier."""
+    """Byte ranges (row, start, end) of texts (id_missing, id, row, text) that occur earlier."""
     columns = "id_missing boolean, id long, row long, start int, strings int, anchor long, whole long, settled boolean"
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,29 +190,21 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
     bytes left, ``kept_text`` the characters left whole.
     """
     added = ["n_bytes", "n_removed", "spans", "kept_text", "kept_sha256"]
-    docs = docs.drop(*added, "row", "text_key", "first_row", "ranges")
-    body = F.coalesce(F.col(f"`{text}`"), F.lit(""))
-    rows = written(docs.withColumn("text_key", F.sha2(body, 256)).withColumn("row", F.monotonically_increasing_id()), "texts")
-    place = F.struct(F.col(f"`{id}`").isNull().alias("id_missing"), F.col(f"`{id}`").cast("long").alias("id"), F.col("row").alias("row"))
-    copies = rows.where(F.octet_length(F.col(f"`{text}`")) >= LENGTH).groupBy("text_key").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
-    firsts = written(copies.select("first.*", "copies", "text_key"), "firsts")
-    texts = rows.select("row", F.col(f"`{text}`").alias("text")).join(firsts.select(*PLACE), "row")
+    docs = docs.drop(*added, "row", "ranges")
+    rows = written(docs.withColumn("row", F.monotonically_increasing_id()), "texts")
+    texts = rows.select(F.col(f"`{id}`").isNull().alias("id_missing"), F.col(f"`{id}`").cast("long").alias("id"), "row", F.col(f"`{text}`").alias("text"))
     ranges = repeated_ranges(texts).groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
-    later = firsts.where("copies > 1").select("text_key", F.col("row").alias("first_row"))
     kept = docs.columns
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, text):
                 sizes, removed, spans, left, hashed = [], [], [], [], []
-                for own, found, copy in zip(part.column(text), part.column("ranges").to_pylist(), part.column("copy").to_pylist()):
+                for own, found in zip(part.column(text), part.column("ranges").to_pylist()):
                     data = own.as_buffer().to_pybytes() if own.is_valid else b""
-                    if copy:
-                        cuts = [(0, len(data))]
-                    else:
-                        pairs = np.array([(r["start"], r["end"]) for r in found or []], np.int64).reshape(-1, 2)
-                        _, starts, ends = merged(np.zeros(len(pairs), np.int64), pairs[:, 0], pairs[:, 1])
-                        cuts = list(zip(starts.tolist(), ends.tolist()))
+                    pairs = np.array([(r["start"], r["end"]) for r in found or []], np.int64).reshape(-1, 2)
+                    _, starts, ends = merged(np.zeros(len(pairs), np.int64), pairs[:, 0], pairs[:, 1])
+                    cuts = list(zip(starts.tolist(), ends.tolist()))
                     rest = b"".join(data[a:b] for a, b in zip([0, *(e for _, e in cuts)], [*(s for s, _ in cuts), len(data)]))
                     sizes.append(len(data))
                     removed.append(len(data) - len(rest))
@@ -224,7 +216,7 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
                     [*(part.column(c) for c in kept), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(spans, span), pa.array(left, pa.string()), pa.array(hashed)],
                     names=[*kept, *added])
 
-    joined = rows.join(ranges, "row", "left").join(later, "text_key", "left").withColumn("copy", F.coalesce(F.col("first_row") != F.col("row"), F.lit(False)))
+    joined = rows.join(ranges, "row", "left")
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields),
                         "n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, kept_text string, kept_sha256 string"])
-    return joined.select(*[F.col(f"`{c}`") for c in kept], "ranges", "copy").mapInArrow(strip, schema)
+    return joined.select(*[F.col(f"`{c}`") for c in kept], "ranges").mapInArrow(strip, schema)
