@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.frames import written
 from tripmart.llm.runindex import RunIndex
-from tripmart.llm.words import slices, spread
+from tripmart.llm.words import joined_bytes, slices, spread
 
 LENGTH, ANCHOR = 100, 24
 INDEX_BYTES = 1_000_000
@@ -30,12 +30,6 @@ BASE = 0x9E3779B97F4A7C15
 PLACE = ["id_missing", "id", "row"]
 
 
-def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All texts as one array of bytes, and each text's offset; null counts as empty."""
-    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-    return np.frombuffer(b"".join(t.as_buffer() for t in texts if t.is_valid), np.uint8), np.r_[0, np.cumsum(sizes)]
-
-
 def rolling_hashes(text: np.ndarray, length: int) -> np.ndarray:
     """A hash of the ``length`` bytes from each position on, built by doubling."""
     codes = (np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)) ^ np.uint64(BASE)

@@ -14,6 +14,14 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 8_000_000
 
+#: Bytes hashed at a time, so that the arrays stay in the processor's cache.
+BLOCK = 1 << 16
+BASE = 0x9E3779B97F4A7C15
+#: A random number for each byte; A-Z have those of a-z.
+LETTERS = np.random.default_rng(5).integers(1, 2**64, 256, dtype=np.uint64)
+LETTERS[65:91] = LETTERS[97:123]
+SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+
 
 def slices(batch: pa.RecordBatch, text: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows with about ``limit`` bytes of text; a longer text stays whole."""
@@ -35,6 +43,44 @@ def coded_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     return offsets, words.indices.to_numpy(zero_copy_only=False), words.dictionary
 
 
+def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All texts as one array of bytes, and each text's offset; null counts as empty."""
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    return np.frombuffer(b"".join(t.as_buffer() for t in texts if t.is_valid), np.uint8), np.r_[0, np.cumsum(sizes)]
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Row offsets and a hash of each word with A-Z lower-cased; null texts hold no word.
+
+    Words are runs of bytes other than ASCII white space.  The hash is a polynomial over
+    the word's bytes, taken from sums that run over many words at once.
+    """
+    text, bounds = joined_bytes(texts)
+    inside = ~SPACES[text]
+    cut = np.zeros(len(text) + 1, bool)
+    cut[bounds] = True
+    starts = np.flatnonzero(inside & (cut[:-1] | ~np.r_[False, inside[:-1]]))
+    ends = np.flatnonzero(inside & (cut[1:] | ~np.r_[inside[1:], False])) + 1
+    hashes = np.empty(len(starts), np.uint64)
+    first, powers, inverses = 0, powers_of(BASE, BLOCK), powers_of(pow(BASE, -1, 2**64), BLOCK)
+    while first < len(starts):
+        last = max(first + 1, int(np.searchsorted(ends, starts[first] + BLOCK, "right")))
+        begin, end = starts[first], ends[last - 1]
+        if end - begin > len(powers):  # one word longer than a block starts at power 0
+            powers = powers_of(BASE, int(end - begin))
+        sums = np.r_[np.uint64(0), np.cumsum(LETTERS[text[begin:end]] * powers[:end - begin])]
+        own = starts[first:last] - begin
+        hashes[first:last] = (sums[ends[first:last] - begin] - sums[own]) * inverses[own]
+        first = last
+    hashes = (hashes ^ hashes >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return np.searchsorted(starts, bounds), hashes ^ hashes >> np.uint64(32)
+
+
+def powers_of(base: int, count: int) -> np.ndarray:
+    """1, base, base squared and so on, modulo 2 to the 64th."""
+    return np.multiply.accumulate(np.r_[np.uint64(1), np.full(count - 1, base, np.uint64)])
+
+
 def spread(lengths: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Indices of consecutive runs: for each run ``start, start + 1, ...``, all runs joined."""
     total = int(lengths.sum())
