@@ -208,12 +208,15 @@ def orphan_key_check(fact: DataFrame, dims: dict[str, tuple[DataFrame, str]]) ->
     """Per named check: fact rows whose key is NULL or matches no member, and an alert text.
 
     `dims` maps a check name to (dimension, key column); fact and dimension
-    share the key column name and each dimension is unique on its key.  One
-    scan of the fact with left joins to the dimensions, which must be small
-    (bounded or size-checked) because they are broadcast.  The run never fails
-    on orphans.
+    share the key column name and each dimension is unique on its key.  Trips
+    are counted per combination of keys first, so only those few groups meet
+    the dimensions.  The run never fails on orphans.
     """
-    totals = orphan_counts(fact, dims)
+    groups = fact.groupBy(*{key: None for _, key in dims.values()}).agg(F.count(F.lit(1)).alias("__trips"))
+    rows, flags = orphan_flags(groups, dims)
+    totals = rows.agg(*[
+        F.coalesce(F.sum(F.when(F.col(flag).isNull(), F.col("__trips"))), F.lit(0)).alias(name) for name, flag in flags.items()
+    ])
     stack = ", ".join(f"'{name}', `{name}`" for name in dims)
     long = totals.selectExpr(f"stack({len(dims)}, {stack}) as (check, huerfanos)")
     return long.select(
@@ -237,11 +240,11 @@ def orphan_flags(fact: DataFrame, dims: dict[str, tuple[DataFrame, str]]) -> tup
     return rows, flags
 
 
-def orphan_counts(fact: DataFrame, dims: dict[str, tuple[DataFrame, str]], by: tuple[str, ...] = ()) -> DataFrame:
-    """Orphan counts per check (one column per check name), optionally per group `by`."""
+def orphan_counts(fact: DataFrame, dims: dict[str, tuple[DataFrame, str]], by: tuple[str, ...]) -> DataFrame:
+    """Orphan counts per check (one column per check name) and group `by`."""
     rows, flags = orphan_flags(fact, dims)
     aggs = [F.count_if(F.col(flag).isNull()).cast("bigint").alias(name) for name, flag in flags.items()]
-    return rows.groupBy(*by).agg(*aggs) if by else rows.agg(*aggs)
+    return rows.groupBy(*by).agg(*aggs)
 
 
 def service_zone_monthly_revenue(fact: DataFrame, dim_fecha: DataFrame, zones: DataFrame) -> DataFrame:
