@@ -95,8 +95,9 @@ def merged(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.n
     return rows[new], starts[new], (reach - shift)[np.r_[np.flatnonzero(new)[1:] - 1, len(rows) - 1]]
 
 
-def repeated_ranges(texts: DataFrame) -> DataFrame:
-    """Byte ranges (row, start, end) of texts (id_missing, id, row, text) that occur earlier."""
+def repeated_ranges(rows: DataFrame, id: str, text: str) -> DataFrame:
+    """Byte ranges (row, start, end) of the rows' texts that occur earlier."""
+    place = [F.col(f"`{id}`").isNull().alias("id_missing"), F.col(f"`{id}`").cast("long").alias("id"), "row", F.col(f"`{text}`").alias("text")]
     columns = "id_missing boolean, id long, row long, start int, strings int, anchor long, whole long, settled boolean"
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,7 +115,7 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
     order = [F.col(c) for c in (*PLACE, "start")]
     of_anchor = Window.partitionBy("anchor")
     placed = (
-        texts.mapInArrow(find, columns).repartition("anchor")
+        rows.select(*place).mapInArrow(find, columns).repartition("anchor")
         .withColumn("turn", F.row_number().over(Window.partitionBy("anchor", "whole").orderBy(*order)))
         .withColumn("alone", F.min("whole").over(of_anchor) == F.max("whole").over(of_anchor))
         .withColumn("again", F.col("settled") | (F.col("turn") > 1)).where("again or not alone").drop("whole", "alone", "settled", "turn")
@@ -155,7 +156,7 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
         if waiting:
             yield from repeats_of(pa.Table.from_batches(waiting))
 
-    bodies = texts.join(wanted, "row").select(*PLACE, "text", "passages").mapInArrow(cut, "id_missing boolean, id long, row long, start int, anchor long, body binary")
+    bodies = rows.join(wanted, "row").select(*place, "passages").mapInArrow(cut, "id_missing boolean, id long, row long, start int, anchor long, body binary")
     partial = bodies.repartition("anchor").sortWithinPartitions("anchor", *order).mapInArrow(index, "row long, start int, end int")
     return again.union(partial)
 
@@ -185,9 +186,9 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
     """
     added = ["n_bytes", "n_removed", "spans", "kept_text", "kept_sha256"]
     docs = docs.drop(*added, "row", "ranges")
-    rows = written(docs.withColumn("row", F.monotonically_increasing_id()), "texts")
-    texts = rows.select(F.col(f"`{id}`").isNull().alias("id_missing"), F.col(f"`{id}`").cast("long").alias("id"), "row", F.col(f"`{text}`").alias("text"))
-    ranges = repeated_ranges(texts).groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    # Both joins below read the rows through the same filter, so Spark shuffles the texts once for both.
+    rows = written(docs.withColumn("row", F.monotonically_increasing_id()), "texts").where("row is not null")
+    ranges = repeated_ranges(rows, id, text).groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
     kept = docs.columns
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
