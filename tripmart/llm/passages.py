@@ -23,7 +23,8 @@ from tripmart.llm.runindex import RunIndex
 from tripmart.llm.words import joined_bytes, slices, spread
 
 LENGTH, ANCHOR = 100, 24
-INDEX_BYTES = 1_000_000
+#: Passages indexed together, so that the arrays stay in the processor's cache.
+INDEX_BYTES = 250_000
 #: Hashing takes about a hundred times the memory of the text it works on.
 SLICE_BYTES = 2_000_000
 BASE = 0x9E3779B97F4A7C15
@@ -150,18 +151,28 @@ def repeated_ranges(rows: DataFrame, id: str, text: str) -> DataFrame:
                 # Passages of the last anchor may go on in the next batch.
                 whole = int(np.searchsorted(anchors, anchors[-1]))
                 if whole:
-                    yield from repeats_of(table.slice(0, whole))
+                    yield from map(repeats_of, anchor_groups(table.slice(0, whole)))
                     table = table.slice(whole)
                 waiting, held = table.to_batches(), table["body"].nbytes
         if waiting:
-            yield from repeats_of(pa.Table.from_batches(waiting))
+            yield from map(repeats_of, anchor_groups(pa.Table.from_batches(waiting)))
 
     bodies = rows.join(wanted, "row").select(*place, "passages").mapInArrow(cut, "id_missing boolean, id long, row long, start int, anchor long, body binary")
     partial = bodies.repartition("anchor").sortWithinPartitions("anchor", *order).mapInArrow(index, "row long, start int, end int")
     return again.union(partial)
 
 
-def repeats_of(table: pa.Table) -> Iterator[pa.RecordBatch]:
+def anchor_groups(table: pa.Table) -> Iterator[pa.Table]:
+    """The table, sorted by anchor, in parts of about ``INDEX_BYTES``; an anchor's passages stay together."""
+    anchors = table["anchor"].to_numpy()
+    first = np.flatnonzero(np.r_[True, anchors[1:] != anchors[:-1]])
+    before = np.r_[0, np.cumsum(pc.binary_length(table["body"]).to_numpy(), dtype=np.int64)][first]
+    cuts = first[np.r_[True, np.diff(before // INDEX_BYTES) > 0]]
+    for start, end in zip(cuts, [*cuts[1:], table.num_rows]):
+        yield table.slice(start, end - start)
+
+
+def repeats_of(table: pa.Table) -> pa.RecordBatch:
     """Ranges of the passages' strings that begin earlier in the table."""
     bodies = table["body"].combine_chunks()
     lengths = pc.binary_length(bodies).to_numpy().astype(np.int64)
@@ -172,7 +183,7 @@ def repeats_of(table: pa.Table) -> Iterator[pa.RecordBatch]:
     at = np.flatnonzero(repeated & (np.arange(len(text)) + LENGTH <= (bounds + lengths)[passage]))
     start = at - bounds[passage[at]] + table["start"].to_numpy()[passage[at]]
     rows, starts, ends = merged(table["row"].to_numpy()[passage[at]], start, start + LENGTH)
-    yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(starts.astype(np.int32)), pa.array(ends.astype(np.int32))], names=["row", "start", "end"])
+    return pa.RecordBatch.from_arrays([pa.array(rows), pa.array(starts.astype(np.int32)), pa.array(ends.astype(np.int32))], names=["row", "start", "end"])
 
 
 def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -20,11 +20,18 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
     for i in range(8):
         packed = packed << np.uint64(8) | padded[i:size + i].astype(np.uint64)
     rank = np.unique(packed, return_inverse=True)[1].astype(np.int64)
-    width = 8
+    at, bits, width = np.arange(size), size.bit_length(), 8
     while width < size and rank.max(initial=0) + 1 < size:
         later = np.zeros(size, np.int64)
         later[:max(size - width, 0)] = rank[width:] + 1
-        rank = np.unique(rank * (size + 1) + later, return_inverse=True)[1]
+        if 3 * bits < 64:
+            # Sorting numbers that hold their position is several times faster than sorting positions by them.
+            keys = np.sort((rank << bits | later) << bits | at)
+            places = keys & (1 << bits) - 1
+            keys >>= bits
+            rank[places] = np.cumsum(np.r_[False, keys[1:] != keys[:-1]])
+        else:
+            rank = np.unique(rank * (size + 1) + later, return_inverse=True)[1]
         width *= 2
     return np.argsort(rank, kind="stable")
 
