@@ -47,7 +47,10 @@ def rolling_hashes(text: np.ndarray, length: int) -> np.ndarray:
 
 
 def anchored_passages(text: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
-    """Runs of strings with one anchor: document, start of the first string, how many start there, two hashes."""
+    """Runs of strings with one anchor: document, start of the first string, how many start there, two hashes.
+
+    Nothing if no string lies within one document.
+    """
     size = len(text) - LENGTH + 1
     if size <= 0:
         return {}
@@ -63,6 +66,8 @@ def anchored_passages(text: np.ndarray, offsets: np.ndarray) -> dict[str, np.nda
     inside = np.arange(size) + LENGTH <= offsets[doc + 1]
     first = np.flatnonzero(inside & np.r_[True, (anchor[1:] != anchor[:-1]) | ~inside[:-1] | (doc[1:] != doc[:-1])])
     ends = np.flatnonzero(inside & np.r_[(anchor[1:] != anchor[:-1]) | ~inside[1:] | (doc[1:] != doc[:-1]), True])
+    if not len(first):
+        return {}
     strings = rolling_hashes(text, LENGTH)
     whole = (strings[first] * np.uint64(BASE) ^ strings[ends]) + (ends - first).astype(np.uint64)
     return {"doc": doc[first], "start": first - offsets[doc[first]], "strings": ends - first + 1, "anchor": hashes[anchor[first]], "whole": whole}
