@@ -49,11 +49,22 @@ def rolling_hashes(text: np.ndarray, length: int) -> np.ndarray:
 def anchored_passages(text: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
     """Runs of strings with one anchor: document, start of the first string, how many start there, two hashes.
 
-    Nothing if no string lies within one document.
+    Nothing if no string lies within one document.  Long texts are worked on in stretches, which
+    bounds memory; a run that crosses their border becomes two.
     """
-    size = len(text) - LENGTH + 1
-    if size <= 0:
+    found = []
+    for begin in range(0, len(text) - LENGTH + 1, SLICE_BYTES):
+        stretch = text[begin:begin + SLICE_BYTES + LENGTH - 1]
+        runs = stretch_passages(stretch, np.clip(offsets - begin, 0, len(stretch)))
+        found.append({**runs, "start": runs["start"] + begin - offsets[runs["doc"]]})
+    if not any(len(runs["doc"]) for runs in found):
         return {}
+    return {name: np.concatenate([runs[name] for runs in found]) for name in found[0]}
+
+
+def stretch_passages(text: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
+    """The runs of a text of less than 16 MiB; they start at places in the whole text."""
+    size = len(text) - LENGTH + 1
     hashes = rolling_hashes(text, ANCHOR)
     mixed = (hashes ^ hashes >> np.uint64(32)) * np.uint64(0xBF58476D1CE4E5B9)
     # The position in the low bits makes the leftmost of equal hashes the least.
@@ -66,11 +77,9 @@ def anchored_passages(text: np.ndarray, offsets: np.ndarray) -> dict[str, np.nda
     inside = np.arange(size) + LENGTH <= offsets[doc + 1]
     first = np.flatnonzero(inside & np.r_[True, (anchor[1:] != anchor[:-1]) | ~inside[:-1] | (doc[1:] != doc[:-1])])
     ends = np.flatnonzero(inside & np.r_[(anchor[1:] != anchor[:-1]) | ~inside[1:] | (doc[1:] != doc[:-1]), True])
-    if not len(first):
-        return {}
     strings = rolling_hashes(text, LENGTH)
     whole = (strings[first] * np.uint64(BASE) ^ strings[ends]) + (ends - first).astype(np.uint64)
-    return {"doc": doc[first], "start": first - offsets[doc[first]], "strings": ends - first + 1, "anchor": hashes[anchor[first]], "whole": whole}
+    return {"doc": doc[first], "start": first, "strings": ends - first + 1, "anchor": hashes[anchor[first]], "whole": whole}
 
 
 def settled(found: dict[str, np.ndarray], place: np.ndarray) -> dict[str, np.ndarray]:
