@@ -121,7 +121,9 @@ def packed(pieces: Iterable[Piece], limits: Limits, window: int = WINDOW) -> Ite
     most = np.array([limits.tokens, limits.segments, limits.loss_tokens], float)
     source, waiting, ended = iter(pieces), [], False
     while True:
-        while not ended and len(waiting) < window:
+        # Short pieces wait until they fill a sequence in tokens or in segments.
+        held = sum(len(p.ids) for p in waiting)
+        while not ended and (len(waiting) < window or held < limits.tokens and len(waiting) < limits.segments):
             piece = next(source, None)
             if piece is None:
                 ended = True
@@ -130,10 +132,12 @@ def packed(pieces: Iterable[Piece], limits: Limits, window: int = WINDOW) -> Ite
                 head, piece = piece.cut(limits.tokens)
                 if head.size()[2] > limits.loss_tokens:
                     waiting.append(head)
+                    held += len(head.ids)
                 else:
                     yield [head]
             if len(piece.ids):
                 waiting.append(piece)
+                held += len(piece.ids)
         if not waiting:
             return
         if ended and sum(len(p.ids) for p in waiting) < limits.tokens:
