@@ -5,6 +5,8 @@ substrings.  Equal strings have equal anchors, so passages only need comparing w
 an anchor.  A passage found whole elsewhere is settled by its hash; those that agree on the
 anchor only are indexed together, many anchors to a task, by a
 run-length compressed Burrows-Wheeler transform that tells which strings repeat.
+Where very many differ, as at the edges of a passage that many documents share, each string is
+settled by its own hash, so that no task has to hold them all.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.llm.frames import written
@@ -27,6 +29,8 @@ LENGTH, ANCHOR = 100, 24
 INDEX_BYTES = 250_000
 #: Hashing takes about a hundred times the memory of the text it works on.
 SLICE_BYTES = 2_000_000
+#: An anchor is crowded if one in ``SAMPLED`` stretches of text holds ``CROWD`` differing passages of it.
+SAMPLED, SAMPLED_BYTES, CROWD = 50, 65_536, 20
 BASE = 0x9E3779B97F4A7C15
 PLACE = ["id_missing", "id", "row"]
 
@@ -46,23 +50,24 @@ def rolling_hashes(text: np.ndarray, length: int) -> np.ndarray:
         power, width = power * power % 2**64, width * 2
 
 
-def anchored_passages(text: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
+def anchored_passages(text: np.ndarray, offsets: np.ndarray, crowded: np.ndarray = np.zeros(0, np.uint64)) -> dict[str, np.ndarray]:
     """Runs of strings with one anchor: document, start of the first string, how many start there, two hashes.
 
     Nothing if no string lies within one document.  Long texts are worked on in stretches, which
-    bounds memory; a run that crosses their border becomes two.
+    bounds memory; a run that crosses their border becomes two.  Each string of a ``crowded`` anchor
+    becomes a run with an anchor of its own.
     """
     found = []
     for begin in range(0, len(text) - LENGTH + 1, SLICE_BYTES):
         stretch = text[begin:begin + SLICE_BYTES + LENGTH - 1]
-        runs = stretch_passages(stretch, np.clip(offsets - begin, 0, len(stretch)))
+        runs = stretch_passages(stretch, np.clip(offsets - begin, 0, len(stretch)), crowded)
         found.append({**runs, "start": runs["start"] + begin - offsets[runs["doc"]]})
     if not any(len(runs["doc"]) for runs in found):
         return {}
     return {name: np.concatenate([runs[name] for runs in found]) for name in found[0]}
 
 
-def stretch_passages(text: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
+def stretch_passages(text: np.ndarray, offsets: np.ndarray, crowded: np.ndarray) -> dict[str, np.ndarray]:
     """The runs of a text of less than 16 MiB; they start at places in the whole text."""
     size = len(text) - LENGTH + 1
     hashes = rolling_hashes(text, ANCHOR)
@@ -77,9 +82,15 @@ def stretch_passages(text: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndar
     inside = np.arange(size) + LENGTH <= offsets[doc + 1]
     first = np.flatnonzero(inside & np.r_[True, (anchor[1:] != anchor[:-1]) | ~inside[:-1] | (doc[1:] != doc[:-1])])
     ends = np.flatnonzero(inside & np.r_[(anchor[1:] != anchor[:-1]) | ~inside[1:] | (doc[1:] != doc[:-1]), True])
-    strings = rolling_hashes(text, LENGTH)
+    strings, key = rolling_hashes(text, LENGTH), hashes[anchor[first]]
+    split = np.isin(key, crowded)
+    if split.any():
+        counts = np.where(split, ends - first + 1, 1)
+        split, key, first, ends = np.repeat(split, counts), np.repeat(key, counts), spread(counts, first), np.repeat(ends, counts)
+        ends = np.where(split, first, ends)
+        key = np.where(split, key * np.uint64(BASE) ^ strings[first], key)
     whole = (strings[first] * np.uint64(BASE) ^ strings[ends]) + (ends - first).astype(np.uint64)
-    return {"doc": doc[first], "start": first, "strings": ends - first + 1, "anchor": hashes[anchor[first]], "whole": whole}
+    return {"doc": doc[first], "start": first, "strings": ends - first + 1, "anchor": key, "whole": whole}
 
 
 def settled(found: dict[str, np.ndarray], place: np.ndarray) -> dict[str, np.ndarray]:
@@ -110,15 +121,35 @@ def merged(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.n
     return rows[new], starts[new], (reach - shift)[np.r_[np.flatnonzero(new)[1:] - 1, len(rows) - 1]]
 
 
-def repeated_ranges(rows: DataFrame, id: str, text: str) -> DataFrame:
-    """Byte ranges (row, start, end) of the rows' texts that occur earlier."""
-    place = [F.col(f"`{id}`").isNull().alias("id_missing"), F.col(f"`{id}`").cast("long").alias("id"), "row", F.col(f"`{text}`").alias("text")]
+def crowded_anchors(rows: DataFrame, text: str) -> np.ndarray:
+    """Anchors that more differing passages share than one task should hold, found in a sample of the texts."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text", SLICE_BYTES):
+                found = anchored_passages(*joined_bytes(part.column("text")))
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(found[c].view(np.int64)) for c in ("anchor", "whole")], names=["anchor", "whole"])
+
+    stretches = F.sequence(F.lit(0), (F.length("text") / SAMPLED_BYTES).cast("int"))
+    sample = (
+        rows.select("row", F.col(f"`{text}`").cast("binary").alias("text"))
+        .select("text", F.explode(F.filter(stretches, lambda k: F.pmod(F.xxhash64("row", k), F.lit(SAMPLED)) == 0)).alias("stretch"))
+        .select(F.expr(f"substring(text, stretch * {SAMPLED_BYTES} + 1, {SAMPLED_BYTES})").alias("text"))
+    )
+    runs = sample.mapInArrow(find, "anchor long, whole long").distinct().groupBy("anchor").count()
+    return np.array([r["anchor"] for r in runs.where(F.col("count") >= CROWD).select("anchor").collect()], np.int64).view(np.uint64)
+
+
+def placed_passages(rows: DataFrame, id: str, text: str) -> DataFrame:
+    """Passages (row, start, strings, anchor) that occur ``again`` or need comparing with others of their anchor."""
+    place = placed_text(id, text)
+    crowded = crowded_anchors(rows, text)
     columns = "id_missing boolean, id long, row long, start int, strings int, anchor long, whole long, settled boolean"
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", SLICE_BYTES):
-                found = anchored_passages(*joined_bytes(part.column("text")))
+                found = anchored_passages(*joined_bytes(part.column("text")), crowded)
                 if found:
                     found = settled(found, np.argsort(pc.sort_indices(part, [(c, "ascending") for c in PLACE]).to_numpy()))
                     doc = pa.array(found["doc"])
@@ -129,13 +160,23 @@ def repeated_ranges(rows: DataFrame, id: str, text: str) -> DataFrame:
 
     order = [F.col(c) for c in (*PLACE, "start")]
     of_anchor = Window.partitionBy("anchor")
-    placed = (
+    return (
         rows.select(*place).mapInArrow(find, columns).repartition("anchor")
         .withColumn("turn", F.row_number().over(Window.partitionBy("anchor", "whole").orderBy(*order)))
         .withColumn("alone", F.min("whole").over(of_anchor) == F.max("whole").over(of_anchor))
         .withColumn("again", F.col("settled") | (F.col("turn") > 1)).where("again or not alone").drop("whole", "alone", "settled", "turn")
     )
-    placed = written(placed, "passages")
+
+
+def placed_text(id: str, text: str) -> list[Column | str]:
+    """What orders the rows, and their text."""
+    return [F.col(f"`{id}`").isNull().alias("id_missing"), F.col(f"`{id}`").cast("long").alias("id"), "row", F.col(f"`{text}`").alias("text")]
+
+
+def repeated_ranges(rows: DataFrame, id: str, text: str) -> DataFrame:
+    """Byte ranges (row, start, end) of the rows' texts that occur earlier."""
+    place, order = placed_text(id, text), [F.col(c) for c in (*PLACE, "start")]
+    placed = written(placed_passages(rows, id, text), "passages")
     again = placed.where("again").select("row", "start", (F.col("start") + F.col("strings") + LENGTH - 1).alias("end"))
     wanted = placed.where("not again").groupBy("row").agg(F.collect_list(F.struct("start", "strings", "anchor")).alias("passages"))
 
