@@ -55,3 +55,22 @@ def test_month_in_several_files_and_batches(spark, tiny, tmp_path):
     ingest_batch(spark, replayed, target, raw, report, last)
     assert spark.read.parquet(report).count() == 5
     assert spark.read.parquet(raw).count() == month.count() + 5
+
+
+def test_damaged_file_leaves_the_rest_of_its_month(spark, tiny, tmp_path):
+    landing, raw, report = (str(tmp_path / n) for n in ("landing", "raw", "report"))
+    trips = spark.read.parquet(os.path.join(tiny, "taxi_trips.parquet"))
+    month = trips.where(F.col("source_file") == "trips_2023-03.parquet").drop("source_file")
+    name = f"{landing}/delivery_2023-03.parquet"
+    month.repartition(3).write.parquet(name)
+    sound = sorted(f"{name}/{f}" for f in os.listdir(name) if f.endswith(".parquet"))
+    # A file that is not Parquet, made up for the test.
+    damaged = f"{name}/damaged.parquet"
+    with open(damaged, "wb") as fh:
+        fh.write(b"not parquet")
+    target = target_schema(trip_files(spark, tiny))
+    ingest_batch(spark, sound[:1], target, raw, report, 0)
+    ingest_batch(spark, [damaged, *sound[1:]], target, raw, report, 1)
+    states = {r["archivo"]: r["estado"][:5] for r in spark.read.parquet(report).collect()}
+    assert states == {damaged: "ERROR", **dict.fromkeys(sound, "OK")}
+    assert spark.read.parquet(raw).count() == month.count()

@@ -38,9 +38,9 @@ def ingest_batch(
     A month may arrive as several files in several batches.  Each month of the
     batch is therefore written whole, from the files reported in earlier batches
     and the new ones, in one job that replaces the months' raw partitions; a
-    replayed batch changes nothing.  A file that cannot be opened is reported and skipped; if the
-    write itself fails, months are written one job each so that one bad file
-    cannot stop the others.
+    replayed batch changes nothing.  If the write fails, months are written one job
+    each; where a month fails, its new files are read one by one, and only those that
+    cannot be read are reported and skipped.
     """
     by_month: dict[tuple[int, int], list[str]] = {}
     report = []
@@ -52,14 +52,12 @@ def ingest_batch(
             by_month.setdefault(ym, []).append(p)
     earlier = _loaded_files(spark, report_path, batch_id, list(by_month))
     parts: dict[tuple[int, int], SourcePart] = {}
-    for (y, m), month_paths in sorted(by_month.items()):
+    failed = []
+    for ym, month_paths in sorted(by_month.items()):
         try:
-            frame = spark.read.parquet(*sorted({*month_paths, *earlier.get((y, m), [])}))
-            frame.schema  # reading the footers here makes a bad file fail now
-            parts[(y, m)] = SourcePart(frame, F.lit(FILE_TEMPLATE.format(year=y, month=m)), ((y, m),))
-        except Exception as exc:
-            report += [(p, y, m, 0, f"ERROR: {first_line(exc)}", batch_id) for p in month_paths]
-    errors: dict[tuple[int, int], str] = {}
+            parts[ym] = _part_of(spark, ym, *sorted({*month_paths, *earlier.get(ym, [])}))
+        except Exception:
+            failed.append(ym)
     if parts:
         months = sorted(parts)
         files = MonthlyFiles([parts[k] for k in months], Period(months[0], months[-1]))
@@ -70,19 +68,50 @@ def ingest_batch(
                 one = MonthlyFiles([parts[ym]], _period_of(*ym))
                 try:
                     overwrite_partitions(conformed_rows(one, target), raw_path, LINEAGE)
-                except Exception as exc:
-                    errors[ym] = first_line(exc)
-        counts = _partition_counts(spark, raw_path, months)
-        for ym in months:
-            for p in by_month[ym]:
-                if ym in errors:
-                    report.append((p, ym[0], ym[1], 0, f"ERROR: {errors[ym]}", batch_id))
-                else:
-                    report.append((p, ym[0], ym[1], counts.get(ym, 0), "OK", batch_id))
+                except Exception:
+                    failed.append(ym)
+    errors: dict[str, str] = {}
+    for ym in failed:
+        errors |= _load_sound_files(spark, ym, by_month[ym], earlier.get(ym, []), target, raw_path)
+    loaded = [ym for ym, month_paths in sorted(by_month.items()) if not errors.keys() >= set(month_paths)]
+    counts = _partition_counts(spark, raw_path, loaded) if loaded else {}
+    for ym, month_paths in sorted(by_month.items()):
+        for p in month_paths:
+            if p in errors:
+                report.append((p, *ym, 0, f"ERROR: {errors[p]}", batch_id))
+            else:
+                report.append((p, *ym, counts.get(ym, 0), "OK", batch_id))
     if report:
         overwrite_partitions(spark.createDataFrame(report, REPORT_SCHEMA), report_path, ("lote",))
 
 
+def _part_of(spark: SparkSession, ym: tuple[int, int], *paths: str) -> SourcePart:
+    frame = spark.read.parquet(*paths)
+    frame.schema  # reading the footers here makes a bad file fail now
+    return SourcePart(frame, F.lit(FILE_TEMPLATE.format(year=ym[0], month=ym[1])), (ym,))
+
+
+def _load_sound_files(
+    spark: SparkSession, ym: tuple[int, int], new: list[str], earlier: list[str], target: StructType, raw_path: str
+) -> dict[str, str]:
+    """Write a month from its earlier files and those new ones that can be read; the errors of the others."""
+    sound, errors = {}, {}
+    for p in new:
+        try:
+            part = _part_of(spark, ym, p)
+            conformed_rows(MonthlyFiles([part], _period_of(*ym)), target).write.format("noop").mode("overwrite").save()
+            sound[p] = part
+        except Exception as exc:
+            errors[p] = first_line(exc)
+    if sound:
+        try:
+            parts = [*sound.values(), *(_part_of(spark, ym, p) for p in earlier if p not in new)]
+            overwrite_partitions(conformed_rows(MonthlyFiles(parts, _period_of(*ym)), target), raw_path, LINEAGE)
+        except Exception as exc:
+            errors |= dict.fromkeys(sound, first_line(exc))
+    return errors
+
+
 def _loaded_files(
     spark: SparkSession, report_path: str, batch_id: int, months: list[tuple[int, int]]
 ) -> dict[tuple[int, int], list[str]]:
