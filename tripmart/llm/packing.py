@@ -183,14 +183,15 @@ def tail(waiting: list[Piece], limits: Limits) -> Iterator[list[Piece]]:
 
 def pack_documents(
     docs: DataFrame, tokenizer: str, end_id: int, limits: Limits = Limits(), id: str = "doc_id", text: str = "text",
-    with_ids: bool = True,
+    with_ids: bool = True, prompt: str | None = None,
 ) -> DataFrame:
     """One row per piece: id, start, length, ids_crc32, doc_tokens, sequence_id, offset and, if asked for, ids.
 
     A null or empty text is one piece that holds the end id alone.  Rows with
     the same id are packed as separate documents.  ``tokenizer`` is a file that every executor
     can open; its vocabulary must not join text across white space.  Sequence
-    ids are unique across tasks.
+    ids are unique across tasks.  The column ``prompt``, if named, holds how many of a
+    text's first tokens bear no loss; null counts as none.
     """
     kind = docs.schema[id].dataType.simpleString()
     schema = f"doc {kind}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
@@ -202,8 +203,9 @@ def pack_documents(
         def pieces() -> Iterator[Piece]:
             for batch in batches:
                 for part in slices(batch, "text"):
-                    for doc, ids in zip(part.column("doc").to_pylist(), encoder.encode(part.column("text"))):
-                        yield Piece(doc, ids, 0, len(ids))
+                    free = part.column("prompt").to_pylist()
+                    for doc, ids, first in zip(part.column("doc").to_pylist(), encoder.encode(part.column("text")), free):
+                        yield Piece(doc, ids, 0, len(ids), min(max(first or 0, 0), len(ids)))
 
         number, rows = TaskContext.get().partitionId() << 40, []
 
@@ -229,5 +231,5 @@ def pack_documents(
 
     out_types = [to_arrow_type(docs.schema[id].dataType)]
     names = ["doc", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"] + ["ids"] * with_ids
-    chosen = docs.select(F.col(f"`{id}`").alias("doc"), F.col(f"`{text}`").alias("text"))
+    chosen = docs.select(F.col(f"`{id}`").alias("doc"), F.col(f"`{text}`").alias("text"), (F.col(f"`{prompt}`") if prompt else F.lit(0)).cast("long").alias("prompt"))
     return chosen.mapInArrow(pack, schema).withColumnRenamed("doc", id)
