@@ -10,6 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.llm.alignment import Pieces, align_tokenizers, weigh_links
 from tripmart.llm.frames import table
 from tripmart.llm.language import fit_languages, identify_languages
 from tripmart.llm.licenses import scan_licenses
@@ -18,7 +19,9 @@ from tripmart.llm.neardup import group_near_duplicates
 from tripmart.llm.neighbours import nearest
 from tripmart.llm.packing import pack_documents
 from tripmart.llm.passages import remove_repeats
+from tripmart.llm.periodic import mark_periodic_runs
 from tripmart.llm.sampling import held_out
+from tripmart.llm.secrets import scan_secrets
 from tripmart.llm.topk import top_k
 from tripmart.llm.toxicity import fit_toxicity, tag_toxicity
 from tripmart.llm.url_rules import DEFAULT_RULES, judge_urls, site_rule
@@ -96,3 +99,38 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document repeats an earlier passage of 100 bytes or more, and a digest of the rest."""
     found = remove_repeats(table(spark, tables_dir, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), "kept_sha256")
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """How many stretches of each document repeat with a period, the longest one, and digests of all and of the text without them."""
+    found = mark_periodic_runs(docs, keep=["doc_id"])
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"], r["start"].alias("start"), r["period"].alias("period"))))
+    listed = F.concat_ws("", F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"].cast("string"), r["length"].cast("string"), r["period"].cast("string")), F.lit("\n"))))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), F.col("longest.start").alias("start"), F.col("longest.length").alias("length"),
+        F.col("longest.period").alias("period"), F.expr("longest.length * 1000 div longest.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2(F.coalesce("collapsed_text", F.lit("")), 256).alias("collapsed_sha256"))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in each document; a source is an owner and each of its documents a repository."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text", "source")
+    found = scan_secrets(docs, keep=["doc_id"])
+    named = lambda kinds: F.array_join(F.transform(
+        F.filter("secrets", lambda s: s["kind"].isin(*kinds)), lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    count = lambda field, value: F.size(F.filter("secrets", lambda s: s[field] == value)).cast("long")
+    base = ("assign", "access", "hex")
+    return found.select(
+        "doc_id", *[count("kind", kind).alias(f"n_{kind}") for kind in base], F.sha2(named(base), 256).alias("base_sha256"),
+        named((*base, "key")).alias("spans"), count("status", "live").alias("n_live"), count("status", "copied").alias("n_copied"))
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in each document."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    pieces = os.path.join(folder, "piece_bpe_32k.model")
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    aligned = align_tokenizers(docs, os.path.join(folder, "byte_bpe_50k.json"), pieces, keep=["doc_id"])
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    rows = aligned.select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_overlaps", "n_grouped", digest.alias("groups_sha256"), "links")
+    return weigh_links(rows, len(Pieces(pieces).entries))

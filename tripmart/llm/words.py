@@ -88,6 +88,12 @@ def spread(lengths: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.arange(total) - np.repeat(first - starts, lengths)
 
 
+def joined(parts: pa.Array, offsets: np.ndarray, separator: str = "") -> pa.Array:
+    """The texts between each pair of neighbouring offsets as one text."""
+    lists = pa.LargeListArray.from_arrays(pa.array(offsets.astype(np.int64)), parts)
+    return pc.binary_join(lists, pa.scalar(separator.encode() if pa.types.is_large_binary(parts.type) else separator, parts.type))
+
+
 def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Sum of the values between each pair of neighbouring offsets, along the first axis."""
     sums = np.concatenate([np.zeros((1, *values.shape[1:])), np.cumsum(values, axis=0, dtype=np.float64)])
