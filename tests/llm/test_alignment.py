@@ -6,10 +6,11 @@ from collections import Counter
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tripmart.llm import alignment
-from tripmart.llm.alignment import ByteLevel, Pieces, Sparse, align_tokenizers, weigh_links
+from tripmart.llm.alignment import ByteLevel, Pieces, Sparse, align_tokenizers, spaced_words, weigh_links
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 A, B = os.path.join(FOLDER, "byte_bpe_50k.json"), os.path.join(FOLDER, "piece_bpe_32k.model")
@@ -62,6 +63,13 @@ def test_against_whole_texts(spark, sides, monkeypatch, frequent):
         assert (row.n_best, row.count_sum) == (sum(counts[p] == best[p[1]] for p in own), sum(counts[p] for p in own))
 
 
+def test_words_of_a_slice():
+    texts = pa.array(["ab", "", None, "cd  é f", "", " g"]).slice(1)
+    offsets, words = spaced_words(texts)
+    assert offsets.tolist() == [0, 0, 0, 3, 3, 4]
+    assert words.to_pylist() == [" cd", "  é", " f", "  g"]
+
+
 def test_products_of_sparse_matrices():
     draw = np.random.default_rng(1)
     left, right = (draw.integers(0, 3, shape) * (draw.random(shape) < 0.3) for shape in ((7, 9), (5, 9)))

@@ -80,7 +80,7 @@ class ByteLevel:
             self.entries[number] = bytes(byte_of[c] for c in entry)
 
     def encode(self, words: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
+        return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
 
 class Pieces:
@@ -102,14 +102,13 @@ class Pieces:
 
 
 def spaced_words(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
-    """Each text after a space, cut before every space that follows a visible character; null texts hold none.
+    """Each text after a space, cut before every space that follows a visible character; null and empty texts hold none.
 
     Returns each text's offset and the words, which all begin with a space.
     """
-    empty, space = pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string())
-    texts = pc.fill_null(pc.binary_join_element_wise(empty, texts.cast(pa.large_string()), space), empty)
-    sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
-    data = np.frombuffer(b"".join(t.as_buffer() for t in texts), np.uint8)
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    data = np.frombuffer(b"".join(part for t, size in zip(texts, sizes) if size for part in (b" ", t.as_buffer())), np.uint8)
+    sizes += sizes > 0
     bounds = np.r_[0, np.cumsum(sizes)]
     before, second = np.r_[np.uint8(0), data[:-1]], np.r_[np.zeros(2, np.uint8), data[:-2]][:len(data)]
     # White space beyond ASCII ends in one of these byte pairs; a few other characters do too, and stay joined.
@@ -159,7 +158,7 @@ class Aligner:
 
         overlaps = Sparse.ranges(lengths[0]).times(Sparse.ranges(lengths[1]).turned())
         left, right = overlaps.rows(), overlaps.columns
-        common = np.intersect1d(*ends)
+        common = np.intersect1d(*ends, assume_unique=True)
         inside = [np.searchsorted(common, e) for e in ends]
         in_group = [Sparse(np.arange(len(g) + 1), g, np.ones(len(g), np.int64), len(common)) for g in inside]
         grouped = in_group[0].times(in_group[1].turned())
@@ -201,8 +200,7 @@ def align_tokenizers(docs: DataFrame, a: str, b: str, text: str = "text", keep:
         aligner = Aligner(a, b)
         for batch in batches:
             for part in slices(batch, body):
-                texts = part.column(body)
-                offsets, words = spaced_words(pc.if_else(pc.equal(texts, ""), None, texts))
+                offsets, words = spaced_words(part.column(body))
                 found, codes = aligner.align(words.dictionary), words.indices.to_numpy()
                 broken = np.r_[0, np.cumsum(~found.sound[codes])]
                 whole = broken[offsets[1:]] == broken[offsets[:-1]]
