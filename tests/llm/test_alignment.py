@@ -8,12 +8,15 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from tripmart.llm import alignment
 from tripmart.llm.alignment import ByteLevel, Pieces, Sparse, align_tokenizers, spaced_words, weigh_links
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 A, B = os.path.join(FOLDER, "byte_bpe_50k.json"), os.path.join(FOLDER, "piece_bpe_32k.model")
+BYTE_LEVEL = Tokenizer.from_file(A)
+BYTE_LEVEL.encode_special_tokens = True
 PARTS = [" ", "  ", "\n", " \n  ", "\t", " ", " ", "　", "a", "the", "'s", "</s>", "<|endoftext|>", "<0x41>", "é", "日本",
          "😀", "123", "...", "\r", "\x00", "\x85", "ﬁ", "Word", "ß"]
 
@@ -27,7 +30,7 @@ def whole(text, sides):
     """Tokens with their ends by encoding the text in one piece; none if either side alters it."""
     if not text:
         return [], []
-    ids = sides[0].tokenizer.encode(f" {text}", add_special_tokens=False).ids, sides[1].model.encode(text)
+    ids = BYTE_LEVEL.encode(f" {text}", add_special_tokens=False).ids, sides[1].model.encode(text)
     parts = [[side.entries[i] for i in own] for side, own in zip(sides, ids)]
     if any(b"".join(p) != f" {text}".encode() for p in parts):
         return [], []

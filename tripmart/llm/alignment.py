@@ -8,19 +8,23 @@ groups between common ends, links all tokens of a group.
 
 from __future__ import annotations
 
-import os
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from tripmart.llm.frames import fresh, written
 from tripmart.llm.words import joined, slices, spread
 
+SLICE_BYTES = 4_000_000
 #: A pair with at least this share of all links counts as frequent; so there are two million frequent pairs at most.
 FREQUENT = 1 / 2_000_000
 
@@ -62,33 +66,33 @@ class Sparse:
 
 
 class ByteLevel:
-    """A byte-level tokenizer file; special tokens in a text are ordinary text."""
+    """A byte-level tokenizer file whose ids follow the order of its merges; special tokens in a text are ordinary text."""
 
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+    #: The split into words that comes with such vocabularies.
+    WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as file:
+            content = json.load(file)
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = sorted(set(range(256)) - set(shown))
         #: Such vocabularies write each byte as one visible character.
         byte_of = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
-        vocabulary = self.tokenizer.get_vocab()
-        self.entries = [b""] * (max(vocabulary.values()) + 1)
-        for entry, number in vocabulary.items():
-            self.entries[number] = bytes(byte_of[c] for c in entry)
+        special = {token["content"] for token in content.get("added_tokens", [])}
+        ranks = {bytes(map(byte_of.__getitem__, entry)): i for entry, i in content["model"]["vocab"].items() if entry not in special}
+        self.entries = [b""] * (max(ranks.values()) + 1)
+        for entry, i in ranks.items():
+            self.entries[i] = entry
+        self.encoding = tiktoken.Encoding("byte level", pat_str=self.WORDS, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, words: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return list(map(self.encoding.encode_ordinary, words))
 
 
 class Pieces:
     """A piece tokenizer file, which puts a space before each text and writes spaces as U+2581."""
 
     def __init__(self, path: str):
-        from sentencepiece import SentencePieceProcessor
-
         self.model = SentencePieceProcessor(model_file=path)
         names = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
         self.entries = [
@@ -145,7 +149,7 @@ class Aligner:
         named = words.to_pylist()
         encoded = [side.encode(named) for side in self.sides]
         sizes = [np.fromiter(map(len, ids), np.int64, len(named)) for ids in encoded]
-        ids = [np.fromiter((i for own in ids for i in own), np.int64, int(n.sum())) for ids, n in zip(encoded, sizes)]
+        ids = [np.fromiter(chain.from_iterable(ids), np.int64, int(n.sum())) for ids, n in zip(encoded, sizes)]
         # Words whose tokens don't give back their bytes keep none.
         sound = np.ones(len(named), bool)
         for entries, own, n in zip(self.entries, ids, sizes):
@@ -199,7 +203,7 @@ def align_tokenizers(docs: DataFrame, a: str, b: str, text: str = "text", keep:
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(a, b)
         for batch in batches:
-            for part in slices(batch, body):
+            for part in slices(batch, body, SLICE_BYTES):
                 offsets, words = spaced_words(part.column(body))
                 found, codes = aligner.align(words.dictionary), words.indices.to_numpy()
                 broken = np.r_[0, np.cumsum(~found.sound[codes])]
