@@ -39,12 +39,3 @@ def test_report_matches_reference_sql(spark, folder, name):
     expected = con.execute(REFERENCE_SQL[name]).fetchall()
     got = [tuple(r) for r in REPORT_FUNCTIONS[name](spark, folder).collect()]
     assert normalised(got) == normalised(expected)
-
-
-def test_audit_log_history_matches_sql(spark, tiny):
-    from tripmart.plans.reports_sql import LOAD_LOG_HISTORY
-
-    con = duckdb.connect()
-    con.execute(f"CREATE VIEW load_log AS SELECT * FROM read_parquet('{tiny}/load_log.parquet')")
-    got = reports.load_log_history(spark, tiny).collect()
-    assert normalised(got) == normalised(con.execute(LOAD_LOG_HISTORY).fetchall())

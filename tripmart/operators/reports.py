@@ -268,16 +268,13 @@ def service_zone_monthly_revenue(fact: DataFrame, dim_fecha: DataFrame, zones: D
 
 
 def load_log_history(log: DataFrame) -> DataFrame:
-    """Every audit-log run per month, in run order, flagging a row count that differs from the month's previous run.
+    """Every audit-log record of each month in run order, flagging a row count that differs from the record before.
 
-    Copies of one record (same id) count once.  The window is per month over
-    that month's runs only, so it stays small however long the log grows.
+    Copies of one record (same id) count once.  A failed load's 0 rows count like any other number.
     """
-    runs = log.dropDuplicates(["id"])
     w = Window.partitionBy("anio", "mes").orderBy("ejecutado_en", "id")
-    previous = F.lag("filas").over(w)
-    return runs.select(
-        "anio", "mes", "id", "ejecutado_en", "filas", "estado",
-        F.row_number().over(w).cast("int").alias("carga"),
-        F.coalesce(previous != F.col("filas"), F.lit(False)).alias("cambio_filas"),
+    records = log.dropDuplicates(["id"]).withColumn("filas_antes", F.lag("filas").over(w))
+    return records.select(
+        "anio", "mes", F.row_number().over(w).cast("int").alias("orden"), "id", "ejecutado_en", "filas", "estado", "filas_antes",
+        F.coalesce(F.col("filas_antes") != F.col("filas"), F.lit(False)).alias("cambio"),
     )

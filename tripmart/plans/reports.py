@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.model import DEFAULT_PERIOD, FACT_PERIOD
-from tripmart.operators import approx, checks, conform, reports, star
+from tripmart.operators import approx, checks, conform, occupancy, reports, star
 from tripmart.operators.conform import conformed_rows
 from tripmart.operators.quality import apply_quality_rules
 from tripmart.operators.sizing import broadcast_if_small
 from tripmart.plans.model import model_from_tables
-from tripmart.sources.tables import LOAD_LOG, ZONES, read_table, trip_files
+from tripmart.sources.tables import LOAD_AUDIT, ZONES, read_table, trip_files
 
 
 def raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -299,4 +299,9 @@ def service_zone_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFr
 
 def load_log_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The audit log's runs per month, flagging months whose loaded row count changed."""
-    return reports.load_log_history(read_table(spark, tables_dir, LOAD_LOG))
+    return reports.load_log_history(read_table(spark, tables_dir, LOAD_AUDIT))
+
+
+def peak_trips_under_way(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's peak demand on the fleet: the most trips under way at one moment, and when that was first reached."""
+    return occupancy.peak_trips_under_way(model_from_tables(spark, tables_dir).fact)

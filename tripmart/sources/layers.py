@@ -31,6 +31,11 @@ class Warehouse:
     def raw(self) -> str:
         return self._path("raw", "viajes_taxi_amarillo")
 
+    @property
+    def settled(self) -> str:
+        """Raw trips without refunds and the charges they reverse."""
+        return self._path("raw", "viajes_sin_anulados")
+
     @property
     def load_log(self) -> str:
         return self._path("raw", "log_carga")

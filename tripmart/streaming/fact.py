@@ -2,22 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.model import DEFAULT_PERIOD, FACT_COLUMNS, FACT_MEASURES, Period
+from tripmart.functions import period_label
+from tripmart.functions.columns import fits_decimal_8_2_sql, sql_ref
+from tripmart.model import (
+    DEFAULT_PERIOD,
+    DISTANCE,
+    FACT_COLUMNS,
+    FACT_MEASURES,
+    FARE,
+    FILE_MONTH,
+    FILE_YEAR,
+    OPTIONAL_CHARGES,
+    PICKUP,
+    TOTAL,
+    Period,
+)
 from tripmart.operators import star
 from tripmart.operators.quality import apply_quality_rules
 from tripmart.sources.layers import overwrite_partitions, read_optional, write_table
 
 BATCH_COLUMN = "_lote"
+OUT_OF_RANGE = "_fuera_de_rango"
 
 # Bit layout of streamed trip keys: micro-batch (21 bits) | task partition | row within the task.
 _ROW_BITS = 28
 _PARTITION_BITS = 14
 
 
-def batch_trip_keys(batch_id: int) -> F.Column:
+def batch_trip_keys(batch_id: int) -> Column:
     """Keys unique across micro-batches: batch id, task partition and row within the task."""
     row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
     part = F.spark_partition_id().cast("bigint")
@@ -30,6 +45,26 @@ def batch_trip_keys(batch_id: int) -> F.Column:
     return F.when(out_of_range, F.raise_error(F.lit("trip key out of range in a micro-batch"))).otherwise(key)
 
 
+def out_of_range_columns() -> Column:
+    """Names of a raw row's amounts that decimal(8,2) can't hold; the fact uses the same names."""
+    names = [f"CASE WHEN NOT {fits_decimal_8_2_sql(sql_ref(c))} THEN '{c}' END" for c in (DISTANCE, FARE, *OPTIONAL_CHARGES, TOTAL)]
+    return F.expr(f"array_compact(array({', '.join(names)}))")
+
+
+def quarantine_report(quarantine: DataFrame) -> DataFrame:
+    """Rows set aside per pickup month, out-of-range column and file month; a row counts under each of its columns."""
+    rows = quarantine.select(
+        F.year(PICKUP).alias("y"), F.month(PICKUP).alias("m"), F.explode(OUT_OF_RANGE).alias("columna"),
+        F.col(FILE_YEAR).alias("anio_archivo"), F.col(FILE_MONTH).alias("mes_archivo"))
+    counts = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("filas"))
+    return counts.select(period_label(F.col("y"), F.col("m")).alias("periodo"), "columna", "anio_archivo", "mes_archivo", "filas")
+
+
+def read_quarantine(spark: SparkSession, path: str, raw: DataFrame) -> DataFrame:
+    """The rows set aside so far; none if nothing was, in the layout of the raw rows given."""
+    return read_optional(spark, path) or raw.where("false").withColumn(OUT_OF_RANGE, out_of_range_columns())
+
+
 def load_fact_batch(
     spark: SparkSession,
     batch: DataFrame,
@@ -41,12 +76,13 @@ def load_fact_batch(
 ) -> None:
     """Turn one micro-batch of raw rows into fact rows.
 
-    New pickup dates are appended to the date dimension first (existing keys
-    never change).  Rows with a value beyond decimal(8,2) go to quarantine.
-    Fact and quarantine rows are written under the batch id, replacing what a
+    Rows with a value beyond decimal(8,2) go to quarantine as they came, with their file's year
+    and month and the names of those columns.  New pickup dates of the other rows are
+    appended to the date dimension (existing keys never change).  Fact and quarantine rows are written under the batch id, replacing what a
     replay of the same batch wrote before.
     """
-    kept = apply_quality_rules(batch, period).checkpoint(eager=True)
+    judged = apply_quality_rules(batch, period).withColumn(OUT_OF_RANGE, out_of_range_columns()).checkpoint(eager=True)
+    kept = judged.where(F.size(OUT_OF_RANGE) == 0).drop(OUT_OF_RANGE)
     current = read_optional(spark, dim_fecha_path)
     if current is None:
         write_table(star.build_dim_fecha(kept, period), dim_fecha_path)
@@ -56,12 +92,11 @@ def load_fact_batch(
             write_table(new, dim_fecha_path, mode="append")
     dim_fecha = spark.read.parquet(dim_fecha_path)
     staging = star.fact_staging(kept, dim_fecha)
-    fits = staging.where(F.col("_fits"))
     cols = [batch_trip_keys(batch_id).alias("viaje_id")]
     cols += [F.col(c).cast("decimal(8,2)").alias(c) if c in FACT_MEASURES else F.col(c) for c in FACT_COLUMNS[1:]]
-    fact = fits.select(*cols, F.lit(batch_id).cast("bigint").alias(BATCH_COLUMN))
+    fact = staging.select(*cols, F.lit(batch_id).cast("bigint").alias(BATCH_COLUMN))
     overwrite_partitions(fact, fact_path, (BATCH_COLUMN,))
-    bad = staging.where(~F.col("_fits")).drop("_fits").withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+    bad = judged.where(F.size(OUT_OF_RANGE) > 0).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
     overwrite_partitions(bad, quarantine_path, (BATCH_COLUMN,))
 
 

@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -41,6 +41,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The rows written once to the shared checkpoint folder, which later steps read instead of recomputing them."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_workspace(spark: SparkSession, label: str = "run") -> str:
     """A fresh folder for one run's tables, under the shared checkpoint folder."""
     root = checkpoint_root(spark)
