@@ -77,10 +77,9 @@ def top_k(rows: DataFrame, is_query: str, k: int = 5, scale: int = 256, id: str
     dealt = repeat(deal(vectors, "shard", shards), "block", blocks)
     reach = math.ceil(found[1] or 0) + 1
     asked = deal(asked, "block", blocks).withColumns({"floor": F.lit(-reach), "ceiling": F.lit(reach), "missing": F.lit(k)})
-    width = 2 * reach
-    while width > 1:
-        width = max(1, math.ceil(width / BINS))
-        step = width
+    # Each bin is cut into bins of the next pass, so all widths are powers of one number.
+    for power in reversed(range(max(1, math.ceil(math.log(2 * reach, BINS))))):
+        step = BINS**power
         counted = (
             by_cell(dealt, repeat(asked, "shard", shards), lambda s, q: top_bins(s, q, step, k), "row long, bin long, times long")
             .groupBy("row", "bin").agg(F.sum("times").alias("times"))
