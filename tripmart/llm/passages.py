@@ -233,9 +233,10 @@ def repeats_of(table: pa.Table) -> pa.RecordBatch:
     lengths = pc.binary_length(bodies).to_numpy().astype(np.int64)
     bounds = np.cumsum(lengths + 1) - lengths - 1
     text = np.frombuffer(b"\0".join(b.as_buffer() for b in bodies) + b"\0", np.uint8)
-    repeated = RunIndex(text).repeats(LENGTH, bounds)
     passage = np.repeat(np.arange(len(lengths)), lengths + 1)
-    at = np.flatnonzero(repeated & (np.arange(len(text)) + LENGTH <= (bounds + lengths)[passage]))
+    # Texts may hold the byte between passages too, so strings across a border must not count.
+    inside = np.arange(len(text)) + LENGTH <= (bounds + lengths)[passage]
+    at = np.flatnonzero(RunIndex(text).repeats(LENGTH, bounds, inside) & inside)
     start = at - bounds[passage[at]] + table["start"].to_numpy()[passage[at]]
     rows, starts, ends = merged(table["row"].to_numpy()[passage[at]], start, start + LENGTH)
     return pa.RecordBatch.from_arrays([pa.array(rows), pa.array(starts.astype(np.int32)), pa.array(ends.astype(np.int32))], names=["row", "start", "end"])

@@ -68,12 +68,15 @@ class RunIndex:
         last = np.cumsum(sampled) - 1
         return np.maximum(length[last] - (np.arange(size) - at[last]), 0)
 
-    def repeats(self, length: int, starts: np.ndarray) -> np.ndarray:
-        """Whether the ``length`` bytes at each position also begin at an earlier one; ``starts`` begin passages."""
+    def repeats(self, length: int, starts: np.ndarray, inside: np.ndarray | None = None) -> np.ndarray:
+        """Whether the ``length`` bytes at each position also begin at an earlier one; ``starts`` begin passages.
+
+        Strings count as earlier ones only at positions marked ``inside``, if given.
+        """
         if not len(self.text):
             return np.zeros(0, bool)
         first = np.flatnonzero(self.match_lengths(starts)[self.order] < length)
-        earliest = np.minimum.reduceat(self.order, first)
-        repeated = np.ones(len(self.text), bool)
-        repeated[earliest] = False
-        return repeated
+        order = self.order if inside is None else np.where(inside[self.order], self.order, len(self.text))
+        repeated = np.ones(len(self.text) + 1, bool)
+        repeated[np.minimum.reduceat(order, first)] = False
+        return repeated[:-1]
