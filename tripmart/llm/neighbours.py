@@ -20,6 +20,8 @@ from tripmart.llm.frames import written
 from tripmart.llm.vectors import BLOCK, SHARD, blocks_of, by_cell, deal, matrix, repeat, usable_vectors
 
 LEAF = 64
+#: Squared distances are compared in steps of two to the minus 38; within a step the point with the smaller number is nearer.
+STEPS, NUMBER_BITS = float(1 << 38), 22
 
 
 class VantageTree:
@@ -70,28 +72,29 @@ class VantageTree:
             return cls(**{name: arrays[name] for name in cls.FIELDS})
 
     def search(self, asked: np.ndarray, k: int, factor: float) -> np.ndarray:
-        """Each query's k nearest points (-1 where there are fewer); all queries descend together."""
-        best, reach = np.full((len(asked), k), -1), np.full((len(asked), k), np.inf)
+        """Each query's k nearest points (-1 where there are fewer), of equally near ones the first; all queries descend together."""
+        none = np.iinfo(np.int64).max
+        best = np.full((len(asked), k), none)
 
         def visit(node: int, who: np.ndarray) -> None:
             if not len(who):
                 return
             if self.near[node] < 0:
                 own = self.order[self.first[node]:self.last[node]]
-                away = np.sqrt(np.maximum(2 - 2 * asked[who] @ self.points[own].T, 0))
-                both = np.concatenate([reach[who], away], axis=1)
-                names = np.concatenate([best[who], np.broadcast_to(own, away.shape)], axis=1)
-                kept = np.argpartition(both, k - 1, axis=1)[:, :k] if both.shape[1] > k else np.argsort(both, axis=1)
-                reach[who], best[who] = np.take_along_axis(both, kept, 1), np.take_along_axis(names, kept, 1)
+                steps = (np.maximum(2 - 2 * asked[who] @ self.points[own].T, 0) * STEPS).astype(np.int64)
+                both = np.concatenate([best[who], steps << NUMBER_BITS | own], axis=1)
+                best[who] = np.partition(both, k - 1, axis=1)[:, :k]
                 return
             gap = distances(asked[who], self.points[self.vantage[node]]) - self.radius[node]
             inside = gap < 0
             for first, second, mine in ((self.near[node], self.far[node], inside), (self.far[node], self.near[node], ~inside)):
                 visit(first, who[mine])
-                visit(second, who[mine][np.abs(gap[mine]) * factor <= reach[who[mine]].max(axis=1)])
+                worst = best[who[mine]].max(axis=1)
+                reach = np.where(worst == none, np.inf, np.sqrt(((worst >> NUMBER_BITS) + 1) / STEPS))
+                visit(second, who[mine][np.abs(gap[mine]) * factor <= reach + 1e-7])
 
         visit(0, np.arange(len(asked)))
-        return best
+        return np.where(best == none, -1, best & (1 << NUMBER_BITS) - 1)
 
 
 def distances(points: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -110,8 +113,10 @@ def build_index(vectors: DataFrame, shards: int, k: int) -> DataFrame:
 
     def build(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("id", "ascending"), ("row", "ascending")])
-        points, place = np.unique(matrix(shard), axis=0, return_inverse=True)
-        place = place.ravel()
+        points, seen, place = np.unique(matrix(shard), axis=0, return_index=True, return_inverse=True)
+        # Distinct vectors are numbered by their smallest id, which decides between equally near ones.
+        by_id = np.argsort(seen)
+        points, place = points[by_id], np.argsort(by_id)[place.ravel()]
         order = np.argsort(place, kind="stable")
         starts = np.searchsorted(place[order], np.arange(len(points)))
         turn = np.arange(len(order)) - starts[place[order]]
