@@ -117,7 +117,7 @@ class Encoder:
 
 
 def packed(pieces: Iterable[Piece], limits: Limits, window: int = WINDOW) -> Iterator[list[Piece]]:
-    """Sequences of pieces; all but the last few are full in tokens unless another limit stops them."""
+    """Sequences of pieces, full in tokens unless another limit stops them; with all segments used, and at the end, they hold a power of two."""
     most = np.array([limits.tokens, limits.segments, limits.loss_tokens], float)
     source, waiting, ended = iter(pieces), [], False
     while True:
@@ -159,10 +159,27 @@ def packed(pieces: Iterable[Piece], limits: Limits, window: int = WINDOW) -> Ite
             free[best] = False
             room -= sequence[-1].size()
         waiting = [p for i, p in enumerate(waiting) if i >= len(free) or free[i]]
+        held = limits.tokens - int(room[0])
+        if room[0] and not room[1]:  # too many short pieces: a power of two of tokens needs no padding
+            sequence, rest = shortened(sequence, held - (1 << held.bit_length() - 1))
+            waiting += rest
         yield sequence
     yield from tail(waiting, limits)
 
 
+def shortened(sequence: list[Piece], tokens: int) -> tuple[list[Piece], list[Piece]]:
+    """The sequence without its last ``tokens`` tokens, and the pieces taken off."""
+    kept, rest = list(sequence), []
+    while tokens:
+        piece = kept.pop()
+        if len(piece.ids) > tokens:
+            head, piece = piece.cut(len(piece.ids) - tokens)
+            kept.append(head)
+        tokens -= len(piece.ids)
+        rest.append(piece)
+    return kept, rest
+
+
 def tail(waiting: list[Piece], limits: Limits) -> Iterator[list[Piece]]:
     """The last pieces in sequences whose token counts are powers of two."""
     left = sum(len(p.ids) for p in waiting)
