@@ -27,6 +27,7 @@ from tripmart.llm.words import coded_words, slices, spread, word_grams
 
 BITS, ORDERS = 18, (4, 5)
 CHAIN, HEAD = 256, 5
+SLICE_BYTES = 3_000_000
 SENTENCE_END = r"[.!?]\W*$"
 EPOCHS, STEP, DECAY = 25, 0.4, 1e-6
 
@@ -147,7 +148,7 @@ def units(word: str) -> tuple[str, ...]:
 def count_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many documents, and toxic documents, of each slice each unit occurs."""
     for batch in batches:
-        for part in slices(batch, "text"):
+        for part in slices(batch, "text", SLICE_BYTES):
             offsets, codes, words = coded_words(part.column("text"))
             per_word = [units(w) for w in words.to_pylist()]
             coded = pa.array([u for each in per_word for u in each], pa.string()).dictionary_encode()
@@ -220,7 +221,7 @@ def tagged_sentences(rows: DataFrame, markers: set[str], most: int) -> DataFrame
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 offsets, codes, words = coded_words(part.column("text"))
                 if not len(words):
                     continue
@@ -257,7 +258,7 @@ def tag_toxicity(docs: DataFrame, model: ToxicField | None, text: str = "text",
 
     def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, body):
+            for part in slices(batch, body, SLICE_BYTES):
                 log_odds, spans = score_texts(shared.value, part.column(body), threshold)
                 a, b = shared.value.scale if shared.value else (1, 0)
                 scores = np.where(np.isneginf(log_odds), 0, probability(a * np.clip(log_odds, -20, 20) + b))

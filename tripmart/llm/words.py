@@ -30,6 +30,8 @@ def slices(batch: pa.RecordBatch, text: str, limit: int = SLICE_BYTES) -> Iterat
     starts = np.flatnonzero(np.r_[True, group[1:] != group[:-1]]) if len(sizes) else []
     for start, end in zip(starts, [*starts[1:], len(sizes)]):
         yield batch.slice(start, end - start)
+    # Workers live on between tasks, so what they no longer use goes back to the machine.
+    pa.default_memory_pool().release_unused()
 
 
 def coded_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
