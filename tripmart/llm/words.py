@@ -6,6 +6,7 @@ handled once and its result spread over all its occurrences.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,8 +31,15 @@ def slices(batch: pa.RecordBatch, text: str, limit: int = SLICE_BYTES) -> Iterat
     starts = np.flatnonzero(np.r_[True, group[1:] != group[:-1]]) if len(sizes) else []
     for start, end in zip(starts, [*starts[1:], len(sizes)]):
         yield batch.slice(start, end - start)
-    # Workers live on between tasks, so what they no longer use goes back to the machine.
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give memory back to the machine; workers live on between tasks and would keep what their largest texts took."""
     pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
 
 
 def coded_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
