@@ -74,3 +74,22 @@ def test_damaged_file_leaves_the_rest_of_its_month(spark, tiny, tmp_path):
     states = {r["archivo"]: r["estado"][:5] for r in spark.read.parquet(report).collect()}
     assert states == {damaged: "ERROR", **dict.fromkeys(sound, "OK")}
     assert spark.read.parquet(raw).count() == month.count()
+
+
+def test_files_of_a_month_keep_their_own_columns(spark, tiny, tmp_path):
+    landing, raw, report, ckpt = (str(tmp_path / n) for n in ("landing", "raw", "report", "ckpt"))
+    trips = spark.read.parquet(os.path.join(tiny, "taxi_trips.parquet"))
+    month = trips.where(F.col("source_file") == "trips_2023-03.parquet").drop("source_file")
+    target = target_schema(trip_files(spark, tiny))
+    early, late = month.where("tpep_pickup_datetime < '2023-03-15'"), month.where("tpep_pickup_datetime >= '2023-03-15'")
+    older = early.drop("Airport_fee").withColumn("payment_type", F.col("payment_type").cast("int"))
+    name = f"{landing}/delivery_2023-03.parquet"
+    for batch in (older, late, late.limit(3)):  # the first and second differ in layout, the third comes in a later batch
+        batch.coalesce(1).write.mode("append").parquet(name)
+        if batch is not older:
+            run_raw_ingest(spark, landing, target, raw, report, ckpt)
+    fees = month.where("tpep_pickup_datetime >= '2023-03-15' and not isnan(Airport_fee)").count()
+    got = spark.read.parquet(raw)
+    assert fees and got.count() == month.where("tpep_pickup_datetime is not null").count() + 3
+    assert fees <= got.where("airport_fee is not null").count() <= fees + 3
+    assert got.where("payment_type is not null").count() >= month.where("payment_type is not null").count()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,21 +52,21 @@ def ingest_batch(
         else:
             by_month.setdefault(ym, []).append(p)
     earlier = _loaded_files(spark, report_path, batch_id, list(by_month))
-    parts: dict[tuple[int, int], SourcePart] = {}
+    parts: dict[tuple[int, int], list[SourcePart]] = {}
     failed = []
     for ym, month_paths in sorted(by_month.items()):
         try:
-            parts[ym] = _part_of(spark, ym, *sorted({*month_paths, *earlier.get(ym, [])}))
+            parts[ym] = _parts_of(spark, ym, {*month_paths, *earlier.get(ym, [])})
         except Exception:
             failed.append(ym)
     if parts:
         months = sorted(parts)
-        files = MonthlyFiles([parts[k] for k in months], Period(months[0], months[-1]))
+        files = MonthlyFiles([part for k in months for part in parts[k]], Period(months[0], months[-1]))
         try:
             overwrite_partitions(conformed_rows(files, target), raw_path, LINEAGE)
         except Exception:
             for ym in months:
-                one = MonthlyFiles([parts[ym]], _period_of(*ym))
+                one = MonthlyFiles(parts[ym], _period_of(*ym))
                 try:
                     overwrite_partitions(conformed_rows(one, target), raw_path, LINEAGE)
                 except Exception:
@@ -85,27 +86,30 @@ def ingest_batch(
         overwrite_partitions(spark.createDataFrame(report, REPORT_SCHEMA), report_path, ("lote",))
 
 
-def _part_of(spark: SparkSession, ym: tuple[int, int], *paths: str) -> SourcePart:
-    frame = spark.read.parquet(*paths)
-    frame.schema  # reading the footers here makes a bad file fail now
-    return SourcePart(frame, F.lit(FILE_TEMPLATE.format(year=ym[0], month=ym[1])), (ym,))
+def _parts_of(spark: SparkSession, ym: tuple[int, int], paths: Iterable[str]) -> list[SourcePart]:
+    """A month's files, one part for each layout among them, so that no file loses a column that another lacks."""
+    layouts: dict[str, list[str]] = {}
+    for path in sorted(paths):  # reading each footer here makes a bad file fail now
+        layouts.setdefault(spark.read.parquet(path).schema.json(), []).append(path)
+    name = F.lit(FILE_TEMPLATE.format(year=ym[0], month=ym[1]))
+    return [SourcePart(spark.read.parquet(*alike), name, (ym,)) for alike in layouts.values()]
 
 
 def _load_sound_files(
     spark: SparkSession, ym: tuple[int, int], new: list[str], earlier: list[str], target: StructType, raw_path: str
 ) -> dict[str, str]:
     """Write a month from its earlier files and those new ones that can be read; the errors of the others."""
-    sound, errors = {}, {}
+    sound: list[str] = []
+    errors: dict[str, str] = {}
     for p in new:
         try:
-            part = _part_of(spark, ym, p)
-            conformed_rows(MonthlyFiles([part], _period_of(*ym)), target).write.format("noop").mode("overwrite").save()
-            sound[p] = part
+            conformed_rows(MonthlyFiles(_parts_of(spark, ym, [p]), _period_of(*ym)), target).write.format("noop").mode("overwrite").save()
+            sound.append(p)
         except Exception as exc:
             errors[p] = first_line(exc)
     if sound:
         try:
-            parts = [*sound.values(), *(_part_of(spark, ym, p) for p in earlier if p not in new)]
+            parts = _parts_of(spark, ym, [*sound, *(p for p in earlier if p not in new)])
             overwrite_partitions(conformed_rows(MonthlyFiles(parts, _period_of(*ym)), target), raw_path, LINEAGE)
         except Exception as exc:
             errors |= dict.fromkeys(sound, first_line(exc))
