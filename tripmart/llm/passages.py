@@ -28,7 +28,7 @@ LENGTH, ANCHOR = 100, 24
 #: Passages indexed together, so that the arrays stay in the processor's cache.
 INDEX_BYTES = 250_000
 #: Hashing takes about a hundred times the memory of the text it works on.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 700_000
 #: An anchor is crowded if one in ``SAMPLED`` stretches of text holds ``CROWD`` differing passages of it.
 SAMPLED, SAMPLED_BYTES, CROWD = 50, 65_536, 20
 BASE = 0x9E3779B97F4A7C15
@@ -182,7 +182,7 @@ def repeated_ranges(rows: DataFrame, id: str, text: str) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 text, offsets = joined_bytes(part.column("text"))
                 lists = part.column("passages")
                 passages, sizes = lists.flatten(), np.diff(lists.offsets.to_numpy())
@@ -260,7 +260,7 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, text):
+            for part in slices(batch, text, SLICE_BYTES):
                 sizes, removed, spans, left, hashed = [], [], [], [], []
                 for own, found in zip(part.column(text), part.column("ranges").to_pylist()):
                     data = own.as_buffer().to_pybytes() if own.is_valid else b""
