@@ -20,8 +20,7 @@ def test_all_missing_column_is_an_error(spark):
         impute.upper_median(df, "x")
 
 
-def test_bracketing_agrees_with_sorting(spark, monkeypatch):
-    monkeypatch.setattr(impute, "EXACT_DISTINCT_LIMIT", 50)
+def test_bracketing_agrees_with_sorting(spark):
     rng = random.Random(7)
     for n in (1, 2, 101, 2000):
         values = [round(rng.uniform(-50, 50), 2) for _ in range(n)] + [rng.choice([1.0, 2.0]) for _ in range(n // 3)]
@@ -29,6 +28,30 @@ def test_bracketing_agrees_with_sorting(spark, monkeypatch):
         assert impute.upper_median(df, "x", accuracy=100) == sorted(values)[len(values) // 2]
 
 
+def test_medians_of_many_columns_together_agree_with_sorting(spark):
+    rng = random.Random(3)
+    rows = [
+        (rng.gauss(0, 1e6), rng.randrange(2**62, 2**62 + 3000), rng.choice([1, 1, 1, 9]), rng.choice([None, -0.5, 2.5]), i % 2, 7)
+        for i in range(3000)]
+    df = spark.createDataFrame(rows, "wide double, large long, common int, `with gaps` double, halves int, same int")
+    expected = {}
+    for name, values in zip(df.columns, zip(*rows)):
+        values = sorted(v for v in values if v is not None)
+        expected[name] = values[len(values) // 2]
+    # A coarse sketch makes the search take several rounds.
+    assert impute.upper_medians(df, df.columns, accuracy=20) == expected
+    assert impute.upper_medians(df, df.columns) == expected
+
+
+def test_columns_share_their_passes(spark, monkeypatch):
+    passes = []
+    aggregate = type(spark.range(1)).agg
+    monkeypatch.setattr(type(spark.range(1)), "agg", lambda self, *columns: passes.append(len(columns)) or aggregate(self, *columns))
+    df = spark.range(999).selectExpr(*[f"id * {k} as c{k}" for k in range(1, 7)])
+    assert impute.upper_medians(df, df.columns) == {f"c{k}": 499 * k for k in range(1, 7)}
+    assert passes == [6, 6, 6]
+
+
 def test_fill_keeps_present_values(spark):
     df = spark.createDataFrame([(1.0, 1), (None, None), (float("nan"), 3), (4.0, 4)], "a double, b int")
     out = impute.impute_median(df, ["a", "b"]).collect()
