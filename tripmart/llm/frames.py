@@ -32,6 +32,12 @@ def fresh(df: DataFrame, *bases: str) -> list[str]:
     return names
 
 
+def out_of_the_way(df: DataFrame, *names: str) -> dict[str, str]:
+    """New names for the frame's columns called like the given ones, which an operator needs for its own."""
+    clashing = [c for c in df.columns if c.lower() in names]
+    return dict(zip(clashing, fresh(df, *[f"_{c}" for c in clashing])))
+
+
 def replace_columns(df: DataFrame, **columns: Column) -> DataFrame:
     """Drop the input's columns of these names, then append the new ones."""
     kept = [F.col(f"`{c}`") for c in df.columns if c.lower() not in {k.lower() for k in columns}]

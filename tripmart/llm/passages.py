@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.llm.frames import written
+from tripmart.llm.frames import out_of_the_way, written
 from tripmart.llm.runindex import RunIndex
 from tripmart.llm.words import joined_bytes, slices, spread
 
@@ -252,7 +252,9 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
     bytes left, ``kept_text`` the characters left whole.
     """
     added = ["n_bytes", "n_removed", "spans", "kept_text", "kept_sha256"]
-    docs = docs.drop(*added, "row", "ranges")
+    docs = docs.drop(*added)
+    aside = out_of_the_way(docs, "row", "ranges", "passages")
+    docs, id, text = docs.withColumnsRenamed(aside), aside.get(id, id), aside.get(text, text)
     # Both joins below read the rows through the same filter, so Spark shuffles the texts once for both.
     rows = written(docs.withColumn("row", F.monotonically_increasing_id()), "texts").where("row is not null")
     ranges = repeated_ranges(rows, id, text).groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
@@ -281,4 +283,4 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
     joined = rows.join(ranges, "row", "left")
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields),
                         "n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, kept_text string, kept_sha256 string"])
-    return joined.select(*[F.col(f"`{c}`") for c in kept], "ranges").mapInArrow(strip, schema)
+    return joined.select(*[F.col(f"`{c}`") for c in kept], "ranges").mapInArrow(strip, schema).withColumnsRenamed({new: old for old, new in aside.items()})
