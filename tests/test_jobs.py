@@ -127,3 +127,11 @@ def test_location_names_rewritten_from_lookup(spark, tiny, built):
     named = clean.enrich_dim_location(spark, wh, zones)
     expected = reports.enrich_location_dimension(spark, tiny)
     assert rows_of(named) == rows_of(expected)
+
+
+def test_validation_adds_no_date_that_the_build_left_out(spark, tiny):
+    wh, _ = runs.built_warehouse(spark, tiny)
+    clean.build_clean(spark, wh, midnight_end=True)
+    last_day = F.col("fecha") == F.lit("2024-12-31").cast("date")
+    clean.validate_model(spark, wh, midnight_end=True)
+    assert spark.read.parquet(wh.clean("dim_fecha")).where(last_day).isEmpty()

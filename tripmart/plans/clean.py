@@ -8,7 +8,8 @@ The build reads raw three times, each scan pruned to the columns it needs:
    retention report all derive from this small table;
 2. distinct location ids, for the location dimension;
 3. the fact itself: filter, broadcast join to the date dimension, project,
-   number, and write partitioned by pickup month -- no shuffle at all.
+   number, and write partitioned by pickup month, after one shuffle that
+   gathers each month's rows in few files.
 """
 
 from __future__ import annotations
@@ -194,10 +195,15 @@ class ModelValidation:
     vendor_summary: DataFrame
 
 
-def validate_model(spark: SparkSession, warehouse: Warehouse, period: Period = DEFAULT_PERIOD) -> ModelValidation:
-    """Repair missing dimensions and members, then report counts, KPIs, orphans and monthly figures."""
+def validate_model(
+    spark: SparkSession, warehouse: Warehouse, period: Period = DEFAULT_PERIOD, midnight_end: bool = False
+) -> ModelValidation:
+    """Repair missing dimensions and members, then report counts, KPIs, orphans and monthly figures.
+
+    ``midnight_end`` must be as in the build, or the date member that the build left out is added.
+    """
     raw = spark.read.parquet(warehouse.raw)
-    dims = ensure_dimensions(spark, warehouse, raw, period)
+    dims = ensure_dimensions(spark, warehouse, raw, period, midnight_end)
     fact = read_fact(spark, warehouse.fact)
     counts = table_counts({"fact_viajes": fact, **dims})
     checks_ = {
