@@ -1,6 +1,7 @@
 """Boundary rows for the quality rules and the fact's stored values."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -78,6 +79,19 @@ def test_boundary_rows(spark, case, change, column, expected):
         assert len(rows) == 1 and rows[0][column] == expected
 
 
+def test_fact_methods_are_small_enough_to_be_compiled(spark, tmp_path, capsys):
+    spark.createDataFrame([trip()], RAW_DDL).write.parquet(str(tmp_path / "raw"))
+    raw = spark.read.parquet(str(tmp_path / "raw"))
+    dates = star.build_dim_fecha(raw).localCheckpoint()
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        star.build_fact(apply_quality_rules(raw), dates, failed_periods=["2023-07"], keep_period=True).explain("codegen")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # the JVM compiles no larger method
+
+
 def test_overflow_fails_only_its_month(spark):
     july = trip(tpep_pickup_datetime=dt.datetime(2023, 7, 1, 9), tpep_dropoff_datetime=dt.datetime(2023, 7, 1, 9, 10))
     rows = fact_of(spark, [trip(total_amount=1_000_000.0), trip(), july]).collect()

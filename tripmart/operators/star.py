@@ -103,25 +103,22 @@ def build_dim_fecha(raw: DataFrame, period: Period = DEFAULT_PERIOD, midnight_en
     return number_rows(dates, "fecha_id", [F.col("fecha")]).select(*DATE_COLUMNS)
 
 
-# Money columns rounded before the date join; the rest are rounded after it.  Splitting
-# them across two operators keeps each operator's generated method small enough for
-# the JVM to compile (very large methods run interpreted and several times slower).
-_ROUNDED_BEFORE_JOIN = (DISTANCE, FARE, TOTAL, "extra", "mta_tax")
-
-
 def fact_staging(kept: DataFrame, dim_fecha: DataFrame) -> DataFrame:
     """Kept raw trips as fact rows before the range check: cents decimals plus `periodo` and `_fits`.
 
     `dim_fecha` has at most one row per day of the period, so it is broadcast.
+
+    The rounded amounts and the codes are made in a step of their own.  Spark doesn't fuse a
+    step that holds a lambda with its neighbours; fused, ten roundings give a
+    method too large for the JVM to compile, which then runs several times slower.
     """
     money_cols = (DISTANCE, FARE, TOTAL, *OPTIONAL_CHARGES)
-    early = kept.select("*", *[F.expr(round_money_sql(sql_ref(c))).alias(f"__cents_{c}") for c in _ROUNDED_BEFORE_JOIN])
-    dates = F.broadcast(dim_fecha.select("fecha_id", "fecha"))
-    joined = early.join(dates, F.col(PICKUP).cast("date") == F.col("fecha"), "inner")
-    money = {
-        c: F.col(f"__cents_{c}") if c in _ROUNDED_BEFORE_JOIN else F.expr(round_money_sql(sql_ref(c)))
-        for c in money_cols
-    }
+    codes = F.transform(F.array(*[F.col(c).cast("double") for c in (VENDOR, PAYMENT, RATECODE)]), lambda c: F.coalesce(round_code(c), F.lit(0)))
+    rounded = kept.select("*", codes.alias("__codes"), *[F.expr(round_money_sql(sql_ref(c))).alias(f"__cents_{c}") for c in money_cols])
+    dates = F.broadcast(dim_fecha.select("fecha_id", "fecha", period_label(F.year("fecha"), F.month("fecha")).alias(FACT_PERIOD)))
+    joined = rounded.join(dates, F.col(PICKUP).cast("date") == F.col("fecha"), "inner")
+    money = {c: F.col(f"__cents_{c}") for c in money_cols}
+    vendor, payment, ratecode = [F.col("__codes")[i] for i in range(3)]
     duration = duration_minutes(F.col(PICKUP), F.col(DROPOFF))
     measures = {
         "trip_distance": money[DISTANCE],
@@ -133,16 +130,16 @@ def fact_staging(kept: DataFrame, dim_fecha: DataFrame) -> DataFrame:
     all_fit = F.expr(" AND ".join(fits_decimal_8_2_sql(sql_ref(m)) for m in money_cols))
     return joined.select(
         F.col("fecha_id").cast("int").alias("fecha_id"),
-        F.coalesce(round_code(F.col(VENDOR)), F.lit(0)).alias("vendor_id"),
+        vendor.alias("vendor_id"),
         F.col(PU_LOCATION).cast("int").alias("pickup_location_id"),
         F.col(DO_LOCATION).cast("int").alias("dropoff_location_id"),
-        F.coalesce(round_code(F.col(PAYMENT)), F.lit(0)).alias("payment_id"),
-        F.coalesce(round_code(F.col(RATECODE)), F.lit(0)).alias("ratecode_id"),
+        payment.alias("payment_id"),
+        ratecode.alias("ratecode_id"),
         round_code(F.col(PASSENGERS)).alias("passenger_count"),
         *[measures[m].alias(m) for m in FACT_MEASURES],
         F.col(PICKUP).alias("pickup_datetime"),
         F.col(DROPOFF).alias("dropoff_datetime"),
-        period_label(F.year(PICKUP), F.month(PICKUP)).alias(FACT_PERIOD),
+        FACT_PERIOD,
         all_fit.alias("_fits"),
     )
 
