@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 from collections import Counter
 from itertools import accumulate
 
@@ -86,3 +87,15 @@ def test_products_of_sparse_matrices():
 def test_empty_table(spark, sides):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert weigh_links(align_tokenizers(docs, A, B), len(sides[1].entries)).collect() == []
+
+
+def test_many_words_take_little_more_memory_than_few():
+    # Made-up words; numpy reports what its arrays take.
+    aligner, peaks = alignment.Aligner(A, B), []
+    for count in (20_000, 80_000):
+        words = pa.array([f" w{i * 7919}x" for i in range(count)], pa.large_string())
+        tracemalloc.start()
+        aligner.align(words)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 2 * peaks[0]
